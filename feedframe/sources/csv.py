@@ -39,17 +39,19 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def _relative_path(root: str | None) -> Column:
-    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:", "")
+def _relative_path(root: str | None, file_col: str | None = None) -> Column:
+    path = F.regexp_replace(F.col(file_col or "_metadata.file_path"), r"^file:", "")
     if root:
         prefix = root[len("file:"):] if root.startswith("file:") else root
         path = F.substring(path, len(prefix.rstrip("/")) + 1, 1 << 30)
     return path
 
 
-def _numbered(df: DataFrame, columns: Sequence[str], root: str | None, number: str) -> DataFrame:
+def _numbered(
+    df: DataFrame, columns: Sequence[str], root: str | None, number: str, file_col: str | None = None
+) -> DataFrame:
     staged = df.select(
-        _relative_path(root).alias("path"),
+        _relative_path(root, file_col).alias("path"),
         F.monotonically_increasing_id().alias("_pos"),
         *columns,
     )
