@@ -24,9 +24,9 @@ def text_scan(
     split, so line numbers need no ordering across tasks; files load in
     parallel, and a single file must fit in one row (under 2 GB).
     """
-    reader = spark.read.option("wholetext", "true")
+    reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    files = reader.text(_paths(paths)).select(_relative_path(root).alias("path"), "value")
+    files = reader.text(_paths(paths), wholetext=True).select(_relative_path(root).alias("path"), "value")
     lines = files.select("path", F.posexplode(text_lines(F.col("value"))).alias("pos", "value"))
     return lines.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")
