@@ -34,12 +34,18 @@ OBSERVATION_COLUMNS = ("location", "temperature_c", "weather_condition", "timest
 REASONS = ("empty", "not_json", "no_temp", "no_dt", "no_weather")
 
 
-def decode_payloads(replies: DataFrame, keep: Sequence[str], body: str = "body") -> DataFrame:
+def decode_payloads(
+    replies: DataFrame,
+    keep: Sequence[str],
+    body: str = "body",
+    extra: dict[str, tuple[str, str]] | None = None,
+) -> DataFrame:
     """Decode each body once into the payload fields.
 
     Returns ``keep`` columns plus ``body``, ``is_empty``, ``parsed``,
     ``name``, ``temp`` (kelvin), ``dt``, ``n_conditions`` and
-    ``condition``.  The parse sits under a generator so that filters on the
+    ``condition``, plus any ``extra`` fields (name -> (JSON path, kind)).
+    The parse sits under a generator so that filters on the
     decoded fields cannot be pushed below it and parse the body again.
     """
     keep = list(keep)
@@ -59,6 +65,7 @@ def decode_payloads(replies: DataFrame, keep: Sequence[str], body: str = "body")
         nested_field(v, "$.dt", "integer").alias("dt"),
         json_array_size(v, "$.weather").alias("n_conditions"),
         first_condition(v).alias("condition"),
+        *[nested_field(v, path, kind).alias(name) for name, (path, kind) in (extra or {}).items()],
     )
 
 
