@@ -53,10 +53,13 @@ def _reply_flags_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
         .withColumn("usable", F.lit(True))
     )
-    answered = replies.groupBy("request_id").agg(F.max(F.col("status") == 200).alias("any_ok"))
+    answered = replies.groupBy("request_id").agg(
+        F.coalesce(F.max(F.col("status") == 200), F.lit(False)).alias("any_ok")
+    )
     return answered.join(usable, "request_id", "left").select(
         "request_id",
-        F.coalesce("any_ok", F.lit(False)).alias("any_ok"),
+        F.lit(True).alias("answered"),
+        "any_ok",
         F.coalesce("usable", F.lit(False)).alias("usable"),
     )
 
@@ -69,7 +72,7 @@ def fetch_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.groupBy("run_id").agg(
         F.min("scheduled_at").alias("started_at"),
         F.count_distinct("request_id").alias("n_requests"),
-        F.count_distinct(F.when(F.col("any_ok").isNotNull(), F.col("request_id"))).alias("n_answered"),
+        F.count_distinct(F.when(F.col("answered"), F.col("request_id"))).alias("n_answered"),
         F.count_distinct(F.when(F.col("any_ok"), F.col("request_id"))).alias("n_ok"),
         F.count_distinct(F.when(F.col("usable"), F.col("request_id"))).alias("n_usable"),
     )

@@ -30,11 +30,20 @@ def corpus_word_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words per file plus a corpus row (file_id NULL) holding the total.
 
-    ``rollup`` computes both levels in one aggregation pass.
+    The per-file counts (one narrow row per file) are checkpointed, so the
+    texts are tokenized once; the corpus row is a global aggregate over
+    them and exists even for an empty corpus.
     """
-    texts = _texts(spark, tables_dir).select("file_id", word_count_expr("content").alias("n"))
-    out = texts.rollup("file_id").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_words"))
-    return out.select("file_id", "n_words")
+    per_file = (
+        _texts(spark, tables_dir)
+        .select("file_id", word_count_expr("content").alias("n_words"))
+        .checkpoint()
+    )
+    corpus = per_file.agg(
+        F.lit(None).cast("bigint").alias("file_id"),
+        F.coalesce(F.sum("n_words"), F.lit(0)).cast("bigint").alias("n_words"),
+    )
+    return per_file.unionByName(corpus)
 
 
 def whitespace_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
