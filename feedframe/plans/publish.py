@@ -108,8 +108,10 @@ def merge_current(target: DataFrame, batch: DataFrame) -> DataFrame:
 def station_current_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the replies day by day (UTC day of arrival) into a current-conditions table.
 
-    Each merge writes a new version of the table; a batch is read from a
-    day-partitioned stage, so each step touches one day of replies.
+    Replies are decoded once into a day-partitioned stage, so each merge
+    reads one day's candidates.  After each merge the (station-bounded)
+    target is checkpointed, which cuts lineage and keeps every step small;
+    the final target is written as a table and returned.
     """
     folder = run_folder(spark, "station_current_merge")
     replies = read_table(spark, tables_dir, "api_responses")
@@ -117,14 +119,15 @@ def station_current_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     cand = obs.weather_etl(staged, keep=("response_id", "station_id", "received_at", "day"), with_dt=True)
     cand.write.mode("overwrite").partitionBy("day").parquet(f"{folder}/batches")
     batches = spark.read.parquet(f"{folder}/batches")
+    # The distinct days are a calendar list, bounded by the period covered.
     days = [r["day"] for r in batches.select("day").distinct().orderBy("day").collect()]
     target = spark.createDataFrame(
         [],
         "station_id BIGINT, dt BIGINT, received_at TIMESTAMP, response_id BIGINT, "
         "location STRING, temperature_c DOUBLE, weather_condition STRING",
     )
-    for i, day in enumerate(days):
+    for day in days:
         batch = batches.where(F.col("day") == F.lit(day)).select("station_id", *CURRENT_COLUMNS)
-        merge_current(target, batch).write.mode("overwrite").parquet(f"{folder}/current/v{i:05d}")
-        target = spark.read.parquet(f"{folder}/current/v{i:05d}")
-    return latest_per_station(target)
+        target = merge_current(target, batch).checkpoint()
+    target.write.mode("overwrite").parquet(f"{folder}/current")
+    return latest_per_station(spark.read.parquet(f"{folder}/current"))

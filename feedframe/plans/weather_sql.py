@@ -34,3 +34,73 @@ SELECT response_id, station_id, name AS location, temp - 273.15 AS temperature_c
        strftime(make_timestamp(dt * 1000000), '%Y-%m-%d %H:%M:%S') AS timestamp
 FROM ({USABLE_OBSERVATIONS})
 """
+
+# Non-empty 200 replies, one row per response_id, with the decoded fields.
+DECODED = r"""
+WITH ok AS (
+  SELECT DISTINCT response_id, station_id, body FROM api_responses
+  WHERE status = 200 AND body IS NOT NULL
+    AND NOT regexp_matches(body, '^\s*(null|false|-?0(\.0+)?([eE][+-]?\d+)?|""|\{\s*\}|\[\s*\])?\s*$')
+), j AS (
+  SELECT *, CASE WHEN json_valid(body) AND regexp_matches(body, '^[ \t\r\n]*\{') THEN body END AS doc FROM ok
+)
+SELECT response_id, station_id, body, doc IS NOT NULL AS parsed,
+  CASE WHEN json_type(doc, '$.name') = 'VARCHAR' THEN json_extract_string(doc, '$.name') END AS name,
+  CASE WHEN json_type(doc, '$.main.temp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract(doc, '$.main.temp') AS DOUBLE) END AS temp,
+  CASE WHEN json_type(doc, '$.dt') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(doc, '$.dt') AS BIGINT) END AS dt,
+  CASE WHEN json_type(doc, '$.weather') = 'ARRAY' THEN CAST(json_array_length(doc, '$.weather') AS INTEGER) END AS n_conditions,
+  CASE WHEN json_type(doc, '$.weather[0].description') = 'VARCHAR'
+       THEN json_extract_string(doc, '$.weather[0].description') END AS condition
+FROM j
+"""
+
+JSON_DECODE = f"SELECT response_id, parsed, name, temp, n_conditions, dt FROM ({DECODED})"
+
+FIRST_CONDITION = f"SELECT response_id, condition AS weather_condition FROM ({DECODED}) WHERE parsed"
+
+NESTED_FIELD = f"SELECT response_id, temp AS temperature_k FROM ({USABLE_OBSERVATIONS})"
+
+KELVIN_TO_CELSIUS = f"SELECT response_id, temp - 273.15 AS temperature_c FROM ({USABLE_OBSERVATIONS})"
+
+EPOCH_TO_UTC_TEXT = f"""
+SELECT response_id, strftime(make_timestamp(dt * 1000000), '%Y-%m-%d %H:%M:%S') AS timestamp
+FROM ({USABLE_OBSERVATIONS})
+"""
+
+OBSERVATION_PROJECT = f"""
+SELECT response_id, location, temperature_c, weather_condition, timestamp FROM ({WEATHER_ETL})
+"""
+
+WEATHER_SNAPSHOT_CELSIUS = f"""
+SELECT response_id, location, temperature_c AS temperature_celsius, weather_condition, timestamp FROM ({WEATHER_ETL})
+"""
+
+# After a CSV round trip an empty location reads back as NULL.
+WEATHER_PUBLISH_RELOAD = f"""
+SELECT nullif(location, '') AS location, temperature_c, weather_condition, timestamp FROM ({WEATHER_ETL})
+"""
+
+INVALID_PAYLOAD_QUARANTINE = r"""
+WITH ok AS (SELECT DISTINCT response_id, station_id, body FROM api_responses WHERE status = 200),
+d AS (
+  SELECT response_id, station_id, body,
+    body IS NULL OR regexp_matches(body, '^\s*(null|false|-?0(\.0+)?([eE][+-]?\d+)?|""|\{\s*\}|\[\s*\])?\s*$') AS is_empty,
+    CASE WHEN body IS NOT NULL AND json_valid(body) AND regexp_matches(body, '^[ \t\r\n]*\{') THEN body END AS doc
+  FROM ok
+)
+SELECT response_id, station_id,
+  CASE WHEN is_empty THEN 'empty'
+       WHEN doc IS NULL THEN 'not_json'
+       WHEN coalesce(json_type(doc, '$.main.temp') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'), true) THEN 'no_temp'
+       WHEN coalesce(json_type(doc, '$.dt') NOT IN ('BIGINT', 'UBIGINT'), true) THEN 'no_dt'
+       WHEN coalesce(json_type(doc, '$.weather') <> 'ARRAY' OR json_array_length(doc, '$.weather') = 0, true) THEN 'no_weather'
+  END AS reason, body
+FROM d
+WHERE is_empty OR doc IS NULL
+   OR coalesce(json_type(doc, '$.main.temp') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'), true)
+   OR coalesce(json_type(doc, '$.dt') NOT IN ('BIGINT', 'UBIGINT'), true)
+   OR coalesce(json_type(doc, '$.weather') <> 'ARRAY' OR json_array_length(doc, '$.weather') = 0, true)
+"""
+
+RESPONSE_DEDUP = "SELECT DISTINCT * FROM api_responses"

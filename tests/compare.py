@@ -48,7 +48,8 @@ def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
 
 def assert_same(spark_df, expected: pd.DataFrame) -> None:
     columns = spark_df.columns
-    got = rows_of(spark_df.toPandas(), columns)
+    collected = [tuple(_norm(v) for v in row) for row in spark_df.collect()]
+    got = sorted(collected, key=lambda r: tuple((x is None, str(x)) for x in r))
     exp = rows_of(expected, columns)
     assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
     for g, e in zip(got, exp):
