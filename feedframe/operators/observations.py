@@ -127,13 +127,41 @@ def weather_etl(
     keep: Sequence[str] = ("response_id", "station_id"),
     temperature_name: str = "temperature_c",
     with_dt: bool = False,
+    dedup: bool = True,
 ) -> DataFrame:
-    """Observations of the usable replies, one row per ``response_id``."""
+    """Observations of the usable replies, one row per ``response_id``.
+
+    With ``dedup=False`` copies of a reply stay; callers whose aggregates
+    cannot be changed by identical copies (max, min, sketches) skip a shuffle.
+    """
     decoded = decode_payloads(ok_responses(replies), keep)
     obs = observation_project(decoded, temperature_name, keep=keep, on_invalid="drop", with_dt=with_dt)
     # Copies of a reply are identical, so their projections are too: a
     # distinct over the narrow rows is a hash aggregate on small keys.
-    return obs.distinct() if "response_id" in keep else obs
+    return obs.distinct() if dedup and "response_id" in keep else obs
+
+
+def usable_flag() -> Column:
+    """True for a decoded reply that becomes an observation."""
+    return F.col("_status").eqNullSafe(F.lit(200)) & invalid_reason().isNull()
+
+
+def reply_outcomes(replies: DataFrame, key: str = "request_id") -> DataFrame:
+    """Per ``key``: answered, answered with 200, and answered usably, in one pass.
+
+    Only 200 bodies are decoded; copies need no dedup since the flags are maxima.
+    """
+    prepared = replies.select(
+        key,
+        F.col("status").alias("_status"),
+        F.when(F.col("status") == F.lit(200), F.col("body")).alias("_body"),
+    )
+    decoded = decode_payloads(prepared, keep=(key, "_status"), body="_body")
+    return decoded.groupBy(key).agg(
+        F.lit(True).alias("answered"),
+        F.coalesce(F.max(F.col("_status") == F.lit(200)), F.lit(False)).alias("any_ok"),
+        F.max(usable_flag()).alias("usable"),
+    )
 
 
 def quarantine(classified: DataFrame) -> DataFrame:

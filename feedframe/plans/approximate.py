@@ -22,7 +22,8 @@ def approx_distinct_stations_daily(spark: SparkSession, tables_dir: str, lg_conf
     A DataSketches HLL sketch with 2^14 buckets has about 0.8% relative
     error and is exact in its list mode for small days.
     """
-    o = usable_observations(spark, tables_dir)
+    # A distinct-count sketch is not changed by copies of a reply.
+    o = usable_observations(spark, tables_dir, dedup=False)
     sketches = o.groupBy(epoch_to_utc_date("dt").alias("day")).agg(
         F.hll_sketch_agg("station_id", lg_config_k).alias("sketch")
     )

@@ -46,35 +46,24 @@ def response_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _reply_flags_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per request that got a reply: whether a 200 and a usable one came."""
-    replies = _replies(spark, tables_dir)
-    usable = (
-        obs.weather_etl(replies, keep=("response_id", "request_id"))
-        .select("request_id")
-        .distinct()
-        .withColumn("usable", F.lit(True))
-    )
-    answered = replies.groupBy("request_id").agg(
-        F.coalesce(F.max(F.col("status") == 200), F.lit(False)).alias("any_ok")
-    )
-    return answered.join(usable, "request_id", "left").select(
-        "request_id",
-        F.lit(True).alias("answered"),
-        "any_ok",
-        F.coalesce("usable", F.lit(False)).alias("usable"),
-    )
+    return obs.reply_outcomes(_replies(spark, tables_dir))
 
 
 def fetch_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per fetch run: requests sent, answered, answered with 200, usable."""
+    """Per fetch run: requests sent, answered, answered with 200, usable.
+
+    ``request_id`` is unique among requests and the flags hold one row per
+    request, so plain conditional counts are distinct counts.
+    """
     flags = _reply_flags_per_request(spark, tables_dir)
     req = _requests(spark, tables_dir).select("request_id", "run_id", "scheduled_at")
     joined = req.join(flags, "request_id", "left")
     return joined.groupBy("run_id").agg(
         F.min("scheduled_at").alias("started_at"),
-        F.count_distinct("request_id").alias("n_requests"),
-        F.count_distinct(F.when(F.col("answered"), F.col("request_id"))).alias("n_answered"),
-        F.count_distinct(F.when(F.col("any_ok"), F.col("request_id"))).alias("n_ok"),
-        F.count_distinct(F.when(F.col("usable"), F.col("request_id"))).alias("n_usable"),
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(F.coalesce("answered", F.lit(False))).alias("n_answered"),
+        F.count_if(F.coalesce("any_ok", F.lit(False))).alias("n_ok"),
+        F.count_if(F.coalesce("usable", F.lit(False))).alias("n_usable"),
     )
 
 

@@ -28,10 +28,10 @@ from feedframe.tables import read_table
 OBS_KEEP = ("response_id", "station_id")
 
 
-def usable_observations(spark: SparkSession, tables_dir: str, keep=OBS_KEEP) -> DataFrame:
-    """Observations (one per reply) with the raw ``dt`` epoch second."""
+def usable_observations(spark: SparkSession, tables_dir: str, keep=OBS_KEEP, dedup: bool = True) -> DataFrame:
+    """Observations (one per reply, or with copies when ``dedup`` is off) with the raw ``dt``."""
     replies = read_table(spark, tables_dir, "api_responses")
-    return obs.weather_etl(replies, keep=keep, with_dt=True)
+    return obs.weather_etl(replies, keep=keep, with_dt=True, dedup=dedup)
 
 
 def latest_per_station(observations: DataFrame) -> DataFrame:
@@ -64,7 +64,8 @@ def latest_per_station(observations: DataFrame) -> DataFrame:
 
 def latest_observation_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current conditions: the most recent usable observation of each station."""
-    o = usable_observations(spark, tables_dir, keep=("response_id", "station_id", "received_at"))
+    # A maximum cannot be changed by identical copies, so they need no dedup.
+    o = usable_observations(spark, tables_dir, keep=("response_id", "station_id", "received_at"), dedup=False)
     return latest_per_station(o)
 
 
@@ -108,7 +109,8 @@ def hourly_series(observations: DataFrame) -> DataFrame:
 
 
 def hourly_station_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_series(usable_observations(spark, tables_dir))
+    # Readings are first reduced per (station, dt), which absorbs copies.
+    return hourly_series(usable_observations(spark, tables_dir, dedup=False))
 
 
 def temperature_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +163,7 @@ def reading_gaps(observations: DataFrame, min_gap_s: int = 21600) -> DataFrame:
 
 def observation_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods over six hours without a usable reading, per station."""
-    return reading_gaps(usable_observations(spark, tables_dir))
+    return reading_gaps(usable_observations(spark, tables_dir, dedup=False))
 
 
 def top_hottest_stations_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -226,7 +228,7 @@ def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def temperature_gap_fill(spark: SparkSession, tables_dir: str, max_hole_h: int = 6) -> DataFrame:
     """Linear interpolation of holes of at most ``max_hole_h`` hours in hourly series."""
-    hourly = hourly_series(usable_observations(spark, tables_dir)).select(
+    hourly = hourly_series(usable_observations(spark, tables_dir, dedup=False)).select(
         "station_id", (F.unix_seconds("hour") / 3600).cast("bigint").alias("h"), "mean_c"
     )
     w = Window.partitionBy("station_id").orderBy("h")
