@@ -48,3 +48,16 @@ def timestamp_utc_date(ts: Column | str) -> Column:
     """UTC calendar day of an instant, whatever the session zone."""
     micros = F.unix_micros(_col(ts))
     return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+
+
+def on_utc_day(ts: Column | str, day) -> Column:
+    """``ts`` falls on the UTC calendar ``day`` (a ``datetime.date``).
+
+    Written as a range on the raw column with constant bounds, so the
+    filter reaches the file scan and its min/max statistics.
+    """
+    import datetime as _dt
+
+    start = int(_dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc).timestamp())
+    c = _col(ts)
+    return (c >= F.timestamp_seconds(F.lit(start))) & (c < F.timestamp_seconds(F.lit(start + 86400)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.functions.time import timestamp_utc_date
+from feedframe.functions.time import on_utc_day, timestamp_utc_date
 from feedframe.operators import observations as obs
 from feedframe.plans.observation_stats import latest_per_station
 from feedframe.session import run_folder
@@ -62,9 +62,10 @@ def write_day_partitions(replies: DataFrame, table: str) -> None:
         "weather_condition",
         "timestamp",
     )
+    # No shuffle by day: a day can be a large share of the data, so every task
+    # writes its own file per day it holds (the writer groups rows by day).
     (
-        observations.repartition("day")
-        .write.mode("overwrite")
+        observations.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(table)
@@ -79,7 +80,7 @@ def observation_daily_partitions(spark: SparkSession, tables_dir: str) -> DataFr
     # A rerun of the earliest day replaces that day only.
     first_day = spark.read.parquet(table).agg(F.min("day")).first()[0]
     if first_day is not None:
-        write_day_partitions(replies.where(timestamp_utc_date("received_at") == F.lit(first_day)), table)
+        write_day_partitions(replies.where(on_utc_day("received_at", first_day)), table)
     return spark.read.parquet(table).select(
         "day", "response_id", "station_id", "location", "temperature_c", "weather_condition", "timestamp"
     )

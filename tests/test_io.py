@@ -107,3 +107,24 @@ def test_stream_dedup_survives_restart(spark, scratch):
     rs.dedup_replies_stream(spark, src, sink, ckpt)
     ids = sorted(r["response_id"] for r in rs.read_sink(spark, sink).collect())
     assert ids == [1, 2, 3]
+
+
+def test_day_partitions_replace_only_their_day(spark, scratch):
+    import datetime as dt
+
+    from feedframe.plans.publish import write_day_partitions
+
+    schema = SCHEMAS["api_responses"]
+    body = '{"name":"%s","main":{"temp":280},"weather":[{"description":"x"}],"dt":1767225600}'
+    d1, d2 = dt.datetime(2026, 1, 1, 12), dt.datetime(2026, 1, 2, 12)
+    # Replies made up for the test: two days, then a rerun of day one that yields nothing usable.
+    day1 = spark.createDataFrame([(1, 1, 1, d1, 200, body % "a", None)], schema)
+    day2 = spark.createDataFrame([(2, 2, 1, d2, 200, body % "b", None), (2, 2, 1, d2, 200, body % "b", None)], schema)
+    empty_rerun = spark.createDataFrame([(3, 3, 1, d1, 500, "down", None)], schema)
+    table = f"{scratch}/obs"
+    write_day_partitions(day1, table)
+    write_day_partitions(day2, table)
+    write_day_partitions(day2, table)
+    write_day_partitions(empty_rerun, table)
+    rows = sorted((str(r["day"]), r["response_id"], r["location"]) for r in spark.read.parquet(table).collect())
+    assert rows == [("2026-01-01", 1, "a"), ("2026-01-02", 2, "b")]
