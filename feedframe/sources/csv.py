@@ -154,3 +154,21 @@ def typed_columns(df: DataFrame, types: Mapping[str, str], keep: Sequence[str])
         out.append(value.alias(name))
         bad = bad | is_bad
     return df.select(*keep, *out, bad.alias("bad_value"))
+
+
+def csv_scan_many(
+    spark: SparkSession,
+    paths_by_name: Mapping[str, str | Sequence[str]],
+    columns_by_name: Mapping[str, Sequence[str]],
+    root: str | None = None,
+) -> dict[str, DataFrame]:
+    """Open several CSV datasets at once, each with its own declared header.
+
+    Returns one lazy DataFrame per name; nothing is read until an action, so
+    the datasets stay independent and a caller can combine or count them in
+    a single job.
+    """
+    return {
+        name: read_csv(spark, paths, columns_by_name[name], root=root)
+        for name, paths in paths_by_name.items()
+    }

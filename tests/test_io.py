@@ -128,3 +128,33 @@ def test_day_partitions_replace_only_their_day(spark, scratch):
     write_day_partitions(empty_rerun, table)
     rows = sorted((str(r["day"]), r["response_id"], r["location"]) for r in spark.read.parquet(table).collect())
     assert rows == [("2026-01-01", 1, "a"), ("2026-01-02", 2, "b")]
+
+
+def test_publish_and_reload_keeps_previous_snapshot(spark, scratch):
+    import datetime as dt
+
+    from feedframe.plans.publish import publish_and_reload
+
+    schema = SCHEMAS["api_responses"]
+    t = dt.datetime(2026, 1, 1)
+    # Replies made up for the test.
+    good = spark.createDataFrame(
+        [(1, 1, 1, t, 200, '{"name":"","main":{"temp":300},"weather":[{"description":"fog"}],"dt":0}', None)], schema
+    )
+    useless = spark.createDataFrame([(2, 2, 1, t, 200, "{}", None), (3, 3, 1, t, None, None, "reset")], schema)
+    snap = f"{scratch}/snapshot"
+    with pytest.raises(Exception):
+        publish_and_reload(spark, useless, snap, f"{scratch}/stage0").collect()
+    first = publish_and_reload(spark, good, snap, f"{scratch}/stage1").collect()
+    assert [tuple(r) for r in first] == [(None, 26.850000000000023, "fog", "1970-01-01 00:00:00")]
+    again = publish_and_reload(spark, useless, snap, f"{scratch}/stage2").collect()
+    assert [tuple(r) for r in again] == [tuple(r) for r in first]
+
+
+def test_scan_many_returns_one_table_per_dataset(spark, scratch):
+    from feedframe.sources.csv import csv_scan_many
+
+    _write(f"{scratch}/a/x.csv", "id,v\n1,a\n2,b\n")
+    _write(f"{scratch}/b/y.csv", "k\n\n7\n")
+    tables = csv_scan_many(spark, {"a": f"{scratch}/a", "b": f"{scratch}/b"}, {"a": ["id", "v"], "b": ["k"]}, root=scratch)
+    assert {n: t.count() for n, t in tables.items()} == {"a": 2, "b": 1}
