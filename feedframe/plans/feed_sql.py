@@ -298,3 +298,46 @@ SELECT request_id, station_id, arg_min(sid, (km, sid)) AS nearest_station_id, mi
        arg_min(sid, (km, sid)) = station_id AS matches
 FROM d GROUP BY request_id, station_id
 """
+
+KV_PUBLISH = """
+SELECT station_id AS run_id, 'profile' AS producer, k.key, k.value_type,
+  CASE WHEN k.key = 'age' THEN CAST(trunc(tz_offset_s / 3600) AS BIGINT) END AS v_bigint,
+  CASE WHEN k.key = 'city' THEN name END AS v_string,
+  CASE WHEN k.key = 'temperature' THEN lat END AS v_double,
+  CASE WHEN k.key = 'is_sunny' THEN elevation_m > 100 END AS v_boolean
+FROM stations CROSS JOIN (VALUES ('age', 'bigint'), ('city', 'string'), ('temperature', 'double'),
+                                 ('is_sunny', 'boolean')) k(key, value_type)
+"""
+
+NAMED_VALUE_TYPES = f"""
+SELECT dag_id, key,
+  CASE WHEN NOT json_valid(value) THEN 'invalid'
+       WHEN json_type(value) IN ('BIGINT', 'UBIGINT') THEN 'integer'
+       WHEN json_type(value) = 'DOUBLE' THEN 'float'
+       WHEN json_type(value) = 'VARCHAR' THEN 'string'
+       WHEN json_type(value) = 'BOOLEAN' THEN 'boolean'
+       WHEN json_type(value) = 'NULL' THEN 'null'
+       WHEN json_type(value) = 'OBJECT' THEN 'object'
+       WHEN json_type(value) = 'ARRAY' THEN 'array' END AS json_type,
+  count(*) AS n
+FROM ({NAMED_VALUES_CURRENT}) GROUP BY ALL
+"""
+
+OBSERVATION_HEADER_CHECK = r"""
+WITH cur AS (
+  SELECT path, arg_max(file_id, (modified_at, file_id)) AS file_id, arg_max(content, (modified_at, file_id)) AS content
+  FROM landing_files WHERE path LIKE '/landing/weather/%' AND regexp_extract(path, '([^/]*)$', 1) LIKE '%.csv'
+  GROUP BY path
+), h AS (
+  SELECT path, file_id, content, regexp_extract(regexp_replace(content, '^\x{FEFF}', ''), '^([^\r\n]*)', 1) AS header
+  FROM cur
+)
+SELECT path, file_id,
+  CASE WHEN length(content) = 0 THEN 'empty'
+       WHEN header = 'location,temperature_c,weather_condition,timestamp' THEN 'celsius_c'
+       WHEN header = 'location,temperature_celsius,weather_condition,timestamp' THEN 'celsius_long'
+       ELSE 'unknown' END AS layout,
+  CAST(greatest(len(regexp_extract_all(regexp_replace(content, '^\x{FEFF}', ''),
+                '(?:"(?:[^"]|"")*"|[^"\r\n])+')) - 1, 0) AS BIGINT) AS n_rows
+FROM h
+"""

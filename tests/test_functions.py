@@ -96,7 +96,7 @@ def test_lines_sum_to_file_count(spark):
 
 
 def test_json_value_types(spark):
-    vals = ["1", "1.5", "1e3", '"x"', "true", "null", "{}", "[1]", "{bad", '"12"']
+    vals = ["1", "1.5", "1e3", '"x"', "true", "null", "{}", "[1]", "{bad", '"12"', "28.0", " -7 "]
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     rows = df.select(
         "v",
@@ -108,8 +108,10 @@ def test_json_value_types(spark):
     ).collect()
     got = {r["v"]: r for r in rows}
     assert [got[v]["t"] for v in vals] == [
-        "integer", "float", "float", "string", "boolean", "null", "object", "array", "invalid", "string"
+        "integer", "float", "float", "string", "boolean", "null", "object", "array", "invalid", "string",
+        "float", "integer",
     ]
+    assert got["28.0"]["b"] is None and got["28.0"]["d"] == 28.0 and got[" -7 "]["b"] == -7
     assert got["1"]["b"] == 1 and got["1"]["d"] == 1.0
     assert got["1.5"]["b"] is None and got["1.5"]["d"] == 1.5
     assert got['"12"']["b"] is None and got['"12"']["s"] == "12"
