@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 9)
+        return v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -39,18 +39,30 @@ def _norm(v):
     return v
 
 
+def _key(row: tuple) -> tuple:
+    return tuple((x is None, str(round(x, 6)) if isinstance(x, float) else str(x)) for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
     out = []
     for rec in pdf[list(columns)].itertuples(index=False, name=None):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_key)
 
 
 def assert_same(spark_df, expected: pd.DataFrame) -> None:
     columns = spark_df.columns
     collected = [tuple(_norm(v) for v in row) for row in spark_df.collect()]
-    got = sorted(collected, key=lambda r: tuple((x is None, str(x)) for x in r))
+    got = sorted(collected, key=_key)
     exp = rows_of(expected, columns)
     assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
     for g, e in zip(got, exp):
-        assert g == e, f"{g} != {e}"
+        assert len(g) == len(e) and all(_same(a, b) for a, b in zip(g, e)), f"{g} != {e}"

@@ -158,3 +158,23 @@ def test_scan_many_returns_one_table_per_dataset(spark, scratch):
     _write(f"{scratch}/b/y.csv", "k\n\n7\n")
     tables = csv_scan_many(spark, {"a": f"{scratch}/a", "b": f"{scratch}/b"}, {"a": ["id", "v"], "b": ["k"]}, root=scratch)
     assert {n: t.count() for n, t in tables.items()} == {"a": 2, "b": 1}
+
+
+def test_ingest_reads_each_file_once_in_first_version(spark, scratch):
+    from feedframe.streaming.files import file_arrival_stream, ingest_observation_files
+
+    watch, sink, ckpt = f"{scratch}/watch", f"{scratch}/sink", f"{scratch}/ckpt"
+    with pytest.raises(FileNotFoundError):
+        file_arrival_stream(spark, watch)
+    head = "location,temperature_c,weather_condition,timestamp\n"
+    _write(f"{watch}/a.csv", head + "A,1.0,x,t1\n")
+    _write(f"{watch}/skip.csv.tmp", head + "Z,9,z,t\n")
+    ingest_observation_files(spark, watch, sink, ckpt, root=scratch)
+    # A rewrite in place is not seen; a new file with the other header is.
+    _write(f"{watch}/a.csv", head + "A2,2.0,y,t2\nA3,3.0,y,t3\n")
+    _write(f"{watch}/b.csv", "location,temperature_celsius,weather_condition,timestamp\nB,NA,w,t4\n")
+    _write(f"{watch}/c.csv", "city,temp\nC,1\n")
+    ingest_observation_files(spark, watch, sink, ckpt, root=scratch)
+    ingest_observation_files(spark, watch, sink, ckpt, root=scratch)
+    rows = sorted(tuple(r) for r in rs.read_sink(spark, sink).collect())
+    assert rows == [("/watch/a.csv", 1, "A", 1.0, "x", "t1"), ("/watch/b.csv", 1, "B", None, "w", "t4")]

@@ -66,3 +66,30 @@ def test_clusters_cover_every_observed_station(spark, sf001):
     out = models.station_climate_clusters(spark, sf001, k=6)
     assert out.select("station_id").distinct().count() == out.count()
     assert out.select("cluster").distinct().count() <= 6
+
+
+def test_proximity_groups_on_station_list(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from feedframe.plans.spatial import station_proximity_groups
+
+    st = pq.read_table(f"{sf001}/stations.parquet").to_pylist()
+    parent = {s["station_id"]: s["station_id"] for s in st}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for i, a in enumerate(st):
+        for b in st[i + 1:]:
+            if _km((a["lat"], a["lon"]), (b["lat"], b["lon"])) <= 25.0:
+                ra, rb = find(a["station_id"]), find(b["station_id"])
+                parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for s in parent:
+        members.setdefault(find(s), []).append(s)
+    want = {s: (min(m), len(m)) for m in members.values() for s in m}
+    got = {r["station_id"]: (r["group_id"], r["group_size"]) for r in station_proximity_groups(spark, sf001).collect()}
+    assert got == want
