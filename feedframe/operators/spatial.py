@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedframe.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
+from feedframe.session import checkpointed
 
 
 def _cells(df: DataFrame, side: float, lat: str, lon: str) -> DataFrame:
@@ -54,7 +55,9 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
     neighbours, until no label changes.  Rounds are bounded by the graph's
     diameter; the labels are checkpointed each round to cut lineage.
     """
+    # The edge list is computed once and reused by every round.
     und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    und = checkpointed(und) if checkpoint else und.cache()
     labels = vertices.select("id", F.col("id").alias("label"))
     while True:
         offered = und.join(labels.withColumnRenamed("id", "b"), "b").groupBy("a").agg(
@@ -63,7 +66,7 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
         new = labels.join(offered.withColumnRenamed("a", "id"), "id", "left").select(
             "id", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_changed")
         )
-        new = new.checkpoint() if checkpoint else new.cache()
+        new = checkpointed(new) if checkpoint else new.cache()
         changed = new.where(F.col("_changed")).limit(1).count()
         labels = new.drop("_changed")
         if changed == 0:

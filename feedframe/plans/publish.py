@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedframe.functions.time import on_utc_day, timestamp_utc_date
 from feedframe.operators import observations as obs
 from feedframe.plans.observation_stats import latest_per_station
-from feedframe.session import run_folder
+from feedframe.session import checkpointed, run_folder
 from feedframe.sinks.csv_snapshot import csv_snapshot_write
 from feedframe.sources.csv import CSV_READ_OPTIONS
 from feedframe.tables import read_table
@@ -129,6 +129,6 @@ def station_current_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     for day in days:
         batch = batches.where(F.col("day") == F.lit(day)).select("station_id", *CURRENT_COLUMNS)
-        target = merge_current(target, batch).checkpoint()
+        target = checkpointed(merge_current(target, batch))
     target.write.mode("overwrite").parquet(f"{folder}/current")
     return latest_per_station(spark.read.parquet(f"{folder}/current"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedframe.functions.text import word_count as word_count_expr
 from feedframe.operators import words as w
+from feedframe.session import checkpointed
 from feedframe.tables import read_table
 
 
@@ -37,8 +38,8 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_file = (
         _texts(spark, tables_dir)
         .select("file_id", word_count_expr("content").alias("n_words"))
-        .checkpoint()
     )
+    per_file = checkpointed(per_file)
     corpus = per_file.agg(
         F.lit(None).cast("bigint").alias("file_id"),
         F.coalesce(F.sum("n_words"), F.lit(0)).cast("bigint").alias("n_words"),

@@ -2,9 +2,11 @@
 
 Jobs that must cut lineage, stage a write or keep streaming progress use a
 folder below the session's checkpoint directory, which on a cluster is a
-shared, durable location (HDFS, object store, shared volume).  The library
-never invents a machine-local folder: if the session has no checkpoint
-directory, the caller has to set one.
+shared, durable location (HDFS, object store, shared volume).  On a cluster
+the library never invents a folder: without a checkpoint directory it
+stops with an error.  Only in local mode, where the driver's disk is the
+only storage there is, a session without one gets a fresh folder in the
+system's temporary directory.
 """
 
 from __future__ import annotations
@@ -16,9 +18,17 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory, from the context or the setting."""
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
+    if not root and sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no checkpoint directory: set spark.checkpoint.dir (or call "
@@ -30,3 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint directory."""
     return f"{checkpoint_root(spark)}/feedframe/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` after making sure the session has a checkpoint directory."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
