@@ -1,10 +1,10 @@
 """Spatial operators over station coordinates.
 
-Neighbour search uses a grid on the unit sphere in 3-D: two points within
-an arc of ``d`` km are within a chord of ``d / R`` and so lie in the same
-or adjacent cubes of that side.  Each point looks up the 27 cubes around
-it, so only nearby pairs are ever formed, with no special case at the poles
-or the date line.
+Neighbour and nearest-point search use a grid on the unit sphere in 3-D:
+two points within an arc of ``d`` km are within a chord of ``d / R`` and so
+lie in the same or adjacent cubes of that side.  Each point looks up the 27
+cubes around it, so only nearby pairs are ever formed, with no special case
+at the poles or the date line.
 """
 
 from __future__ import annotations
@@ -73,60 +73,75 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
             return labels
 
 
+# Search radii in km, widened eightfold per round; at the last one a cube is
+# wider than the sphere (chord 2), so every reference point is a candidate.
+NEAREST_SEARCH_KM = (10.0, 80.0, 640.0, 5120.0, 40960.0)
+
+
+def _nearest_within(coords: DataFrame, reference: DataFrame, radius_km: float) -> DataFrame:
+    """Least (distance, ref_id) among reference points in the 27 cubes around each coordinate."""
+    side = radius_km / EARTH_RADIUS_KM
+    probes = _cells(coords, side, "lat", "lon")
+    offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
+    # The reference side is copied into its 27 neighbour cubes (bounded by the
+    # reference list), so each coordinate meets each nearby point exactly once.
+    targets = _cells(
+        reference.select("ref_id", F.col("lat").alias("ref_lat"), F.col("lon").alias("ref_lon")),
+        side,
+        "ref_lat",
+        "ref_lon",
+    )
+    for axis in ("_cx", "_cy", "_cz"):
+        targets = targets.select("*", F.explode(offsets).alias("_d")).withColumn(axis, F.col(axis) + F.col("_d")).drop("_d")
+    pairs = probes.join(targets, ["_cx", "_cy", "_cz"])
+    dist = haversine_km(F.col("lat"), F.col("lon"), F.col("ref_lat"), F.col("ref_lon"))
+    best = pairs.groupBy("lat", "lon").agg(F.min(F.struct(dist.alias("d"), F.col("ref_id"))).alias("m"))
+    return best.select("lat", "lon", F.col("m.ref_id").alias("nearest_id"), F.col("m.d").alias("distance_km"))
+
+
 def nearest_reference_points(
     points: DataFrame,
     reference: DataFrame,
-    max_reference_rows: int = 1_000_000,
     carry: tuple[str, ...] = (),
+    broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Nearest reference point (least distance, then least id) for every point.
 
-    ``points`` has (point_id, lat, lon); ``reference`` has (ref_id, lat, lon)
-    and is a bounded reference list: its row count is checked against
-    ``max_reference_rows`` before it is shipped to every task.  Each task
-    scores its Arrow batch of points against all reference points with
-    vectorized NumPy, so no pair is ever materialized as a row.  ``carry``
-    columns (BIGINT) of ``points`` pass through unchanged.
+    ``points`` has (point_id, lat, lon); ``reference`` has (ref_id, lat, lon).
+    ``carry`` columns of ``points`` pass through unchanged.
+
+    The search runs once per distinct coordinate (points repeat the same few
+    places, and the distinct is combined map-side, so a hot place costs one
+    row).  Each round looks in the cubes of side ``r`` around a coordinate:
+    any reference point outside them is more than ``r`` km away, so a best
+    distance of at most ``r`` is final, ties included.  Coordinates not
+    settled go on to the next, wider round; only places far from every
+    reference point get there.  The settled coordinates are joined back to
+    the points: shipped to every task when their count is within
+    ``broadcast_rows``, otherwise by a shuffle join, where adaptive execution
+    splits a hot coordinate.
     """
-    import numpy as np
-    import pandas as pd
-
-    n_ref = reference.count()
-    if n_ref > max_reference_rows:
-        raise ValueError(f"reference list has {n_ref} rows, above the bound of {max_reference_rows}")
-    ref = reference.select("ref_id", "lat", "lon").orderBy("ref_id").toPandas()
-    ref_ids = ref["ref_id"].to_numpy(dtype="int64")
-    ref_lat = np.radians(ref["lat"].to_numpy(dtype="float64"))
-    ref_lon = np.radians(ref["lon"].to_numpy(dtype="float64"))
-    bc = points.sparkSession.sparkContext.broadcast((ref_ids, ref_lat, ref_lon))
-
-    def score(batches):
-        ids, rlat, rlon = bc.value
-        cos_r = np.cos(rlat)
-        for pdf in batches:
-            if len(pdf) == 0 or len(ids) == 0:
-                empty = pdf[["point_id", *carry]].copy()
-                empty["nearest_id"] = pd.Series([None] * len(pdf), dtype="Int64")
-                empty["distance_km"] = np.nan
-                yield empty
-                continue
-            out_id = np.empty(len(pdf), dtype="int64")
-            out_d = np.empty(len(pdf), dtype="float64")
-            plat = np.radians(pdf["lat"].to_numpy(dtype="float64"))
-            plon = np.radians(pdf["lon"].to_numpy(dtype="float64"))
-            step = max(1, 2_000_000 // max(1, len(ids)))
-            for s in range(0, len(pdf), step):
-                la, lo = plat[s:s + step, None], plon[s:s + step, None]
-                a = np.sin((rlat - la) / 2) ** 2 + np.cos(la) * cos_r * np.sin((rlon - lo) / 2) ** 2
-                d = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1.0, np.sqrt(a)))
-                k = np.argmin(d, axis=1)  # first minimum = least id, ids are sorted
-                out_id[s:s + step] = ids[k]
-                out_d[s:s + step] = d[np.arange(len(k)), k]
-            out = pdf[["point_id", *carry]].copy()
-            out["nearest_id"] = out_id
-            out["distance_km"] = out_d
-            yield out
-
-    schema = ", ".join(["point_id BIGINT", *[f"{c} BIGINT" for c in carry], "nearest_id BIGINT", "distance_km DOUBLE"])
-    return points.select("point_id", *carry, "lat", "lon").mapInPandas(score, schema)
-
+    spark = points.sparkSession
+    ref = reference.select("ref_id", "lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    # Per-coordinate tables are small and read twice, so they are cached; a
+    # lost block is recomputed from a lineage of at most a few rounds.
+    pending = points.select("lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct().cache()
+    settled = None
+    for i, radius_km in enumerate(NEAREST_SEARCH_KM):
+        last = i == len(NEAREST_SEARCH_KM) - 1
+        best = _nearest_within(pending, ref, radius_km)
+        if not last:
+            best = best.where(F.col("distance_km") <= F.lit(radius_km * (1 - 1e-9)))
+        best = best.cache()
+        settled = best if settled is None else settled.unionByName(best)
+        if last:
+            break
+        pending = pending.join(best, ["lat", "lon"], "left_anti").cache()
+        if pending.limit(1).count() == 0:
+            break
+    settled = checkpointed(settled) if settled is not None else spark.createDataFrame(
+        [], "lat DOUBLE, lon DOUBLE, nearest_id BIGINT, distance_km DOUBLE"
+    )
+    lookup = F.broadcast(settled) if settled.count() <= broadcast_rows else settled
+    out = points.select("point_id", *carry, "lat", "lon").join(lookup, ["lat", "lon"], "left")
+    return out.select("point_id", *carry, "nearest_id", "distance_km")

@@ -37,6 +37,9 @@ def test_neighbours_and_groups_match_brute_force(spark):
 def test_nearest_matches_brute_force(spark):
     ref = spark.createDataFrame([(k, *v) for k, v in POINTS.items()], "ref_id bigint, lat double, lon double")
     pts = [(100 + i, lat + 0.05, lon - 0.05) for i, (lat, lon) in enumerate(POINTS.values())]
+    # Made-up places far from every reference point (settled only in wider
+    # search rounds), one repeated, and the antipode of a reference point.
+    pts += [(200, -60.0, -120.0), (201, -60.0, -120.0), (202, 0.0, 180.0), (203, 45.0, -100.0)]
     df = spark.createDataFrame(pts, "point_id bigint, lat double, lon double")
     got = {r["point_id"]: (r["nearest_id"], r["distance_km"]) for r in nearest_reference_points(df, ref).collect()}
     for pid, lat, lon in pts:
