@@ -44,7 +44,8 @@ def text_lines(text: Column | str) -> Column:
     lines; interior empty lines are kept.
     """
     t = _col(text)
-    body = F.regexp_replace(t, r"(\r\n|\r|\n)$", "")
+    # \z is the very end of the text; $ would also match before a last line end.
+    body = F.regexp_replace(t, r"(\r\n|\r|\n)\z", "")
     return F.when(t == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(body, LINE_BREAK, -1)
     )

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.functions.text import text_lines
-from feedframe.sources.csv import _paths, _relative_path
+from feedframe.sources.csv import _paths, _relative_path, number_in_file
 
 
 def text_scan(
@@ -20,13 +19,18 @@ def text_scan(
     """One row per line: ``path`` (relative to ``root``), ``line_no`` from 1, ``value``.
 
     Lines end at LF, CR LF or CR; a final line end adds no line, an empty
-    file gives no row.  Each file is read whole into one row before it is
-    split, so line numbers need no ordering across tasks; files load in
-    parallel, and a single file must fit in one row (under 2 GB).
+    file gives no row.  Spark's line reader splits large files into pieces
+    that load in parallel (a line belongs to the piece it starts in), so no
+    file has to fit in one task; line numbers come from each piece's offset
+    within its file (see ``number_in_file``).
     """
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    files = reader.text(_paths(paths), wholetext=True).select(_relative_path(root).alias("path"), "value")
-    lines = files.select("path", F.posexplode(text_lines(F.col("value"))).alias("pos", "value"))
-    return lines.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")
+    staged = reader.text(_paths(paths)).select(
+        _relative_path(root).alias("path"),
+        F.col("_metadata.file_block_start").alias("_blk"),
+        F.monotonically_increasing_id().alias("_pos"),
+        "value",
+    )
+    return number_in_file(staged, "line_no", ["value"])

@@ -109,6 +109,13 @@ def test_load_preview_edges(spark, landing_files):
     assert got == [(p, n, len(full)) for p, n in expect]
 
 
+def _lines(text: str) -> list[str]:
+    """Plain-Python line split: LF, CR LF or CR, a final line end adds no line."""
+    if text == "":
+        return []
+    return re.split(r"\r\n|\r|\n", re.sub(r"(\r\n|\r|\n)\Z", "", text))
+
+
 def test_text_lines_and_counts(spark, sf001):
     rows = pq.read_table(f"{sf001}/text_files.parquet").to_pylist()
     root = _write_all({r["path"]: r["content"] for r in rows})
@@ -117,9 +124,34 @@ def test_text_lines_and_counts(spark, sf001):
         text = r["content"]
         if text == "":
             continue
-        lines = re.split(r"\r\n|\r|\n", re.sub(r"(\r\n|\r|\n)$", "", text))
+        lines = _lines(text)
         for i, line in enumerate(lines, start=1):
             want.add((r["path"], i, line))
             want_counts.add((r["path"], i, len(line.split())))
     assert {tuple(x) for x in text_files.text_scan(spark, root).collect()} == want
     assert {tuple(x) for x in text_files.text_line_word_counts(spark, root).collect()} == want_counts
+
+
+def test_text_lines_numbered_across_file_splits(spark):
+    # Made-up files; small split sizes cut each file into many pieces, some
+    # of them inside a CR LF pair or a multi-byte character.
+    texts = {
+        "/x/a.txt": "".join(f"line {i} \u3000word\u0085x{'\r\n' if i % 3 else '\r'}" for i in range(200)),
+        "/x/b.txt": "a\n\n",
+        "/x/c.txt": "\n\n\nend",
+        "/x/d.txt": "",
+        "/x/e.txt": "one\u2028two  three\n" * 150 + "\r",
+    }
+    root = _write_all(texts)
+    want = {(p, i, line) for p, t in texts.items() for i, line in enumerate(_lines(t), start=1)}
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    saved = {k: spark.conf.get(k) for k in keys}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        lines = text_files.text_scan(spark, root)
+        assert lines.rdd.getNumPartitions() > 20
+        assert {tuple(x) for x in lines.collect()} == want
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
