@@ -341,3 +341,30 @@ SELECT path, file_id,
                 '(?:"(?:[^"]|"")*"|[^"\r\n])+')) - 1, 0) AS BIGINT) AS n_rows
 FROM h
 """
+
+# The fetch task's latest returned document per run, flattened by the reply
+# rules: null, empty or invalid documents give no row.
+PUSHED_WEATHER_TRANSFORM = f"""
+WITH c AS (
+  SELECT run_id, arg_max(value, (pushed_at, value_id)) AS body FROM task_values
+  WHERE dag_id = 'weather_data_trigger_dag' AND task_id = 'fetch_weather_data_task' AND key = 'return_value'
+  GROUP BY run_id
+), j AS (
+  SELECT run_id, CASE WHEN json_valid(body) AND regexp_matches(body, '^[ \\t\\r\\n]*\\{{') THEN body END AS doc
+  FROM c WHERE body IS NOT NULL AND NOT {_EMPTY}
+), f AS (
+  SELECT run_id,
+    CASE WHEN json_type(doc, '$.name') = 'VARCHAR' THEN json_extract_string(doc, '$.name') END AS name,
+    CASE WHEN json_type(doc, '$.main.temp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(doc, '$.main.temp') AS DOUBLE) END AS temp,
+    CASE WHEN json_type(doc, '$.dt') IN ('BIGINT', 'UBIGINT')
+         THEN CAST(json_extract(doc, '$.dt') AS BIGINT) END AS dt,
+    CASE WHEN json_type(doc, '$.weather') = 'ARRAY' THEN json_array_length(doc, '$.weather') END AS n_conditions,
+    CASE WHEN json_type(doc, '$.weather[0].description') = 'VARCHAR'
+         THEN json_extract_string(doc, '$.weather[0].description') END AS condition
+  FROM j WHERE doc IS NOT NULL
+)
+SELECT run_id, name AS location, temp - 273.15 AS temperature_c, condition AS weather_condition,
+       strftime(make_timestamp(dt * 1000000), '%Y-%m-%d %H:%M:%S') AS timestamp
+FROM f WHERE temp IS NOT NULL AND dt IS NOT NULL AND n_conditions > 0
+"""
