@@ -54,7 +54,8 @@ def dedup_replies_stream(spark: SparkSession, source: str, sink: str, checkpoint
 def reply_window_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
     """Distinct replies per station and one-hour event-time window of arrival.
 
-    The whole (bounded) result is rewritten after every micro-batch.
+    In update mode each micro-batch writes only the windows it changed, to
+    its own batch folder; ``read_latest_rows`` gives the current counts.
     """
     stream = reply_stream(spark, source).dropDuplicates(["response_id"])
     counts = stream.groupBy("station_id", F.window("received_at", "1 hour").alias("w")).agg(
@@ -69,14 +70,15 @@ def reply_window_counts_stream(spark: SparkSession, source: str, sink: str, chec
         (F.col("n_replies") - F.col("n_ok")).alias("n_failed"),
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
-
-    _run(result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write))
+    _run(result.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(sink)))
 
 
 def current_conditions_stream(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
-    """Each station's latest usable observation, whatever order replies arrive in."""
+    """Each station's latest usable observation, whatever order replies arrive in.
+
+    Update mode: each micro-batch writes the stations it changed to its own
+    batch folder; ``read_latest_rows`` gives the current table.
+    """
     o = obs.weather_etl(
         reply_stream(spark, source), keep=("response_id", "station_id", "received_at"), with_dt=True
     )
@@ -84,10 +86,7 @@ def current_conditions_stream(spark: SparkSession, source: str, sink: str, check
         F.max(F.struct("dt", "received_at", "response_id", "location", "temperature_c", "weather_condition")).alias("m")
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
-
-    _run(latest.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write))
+    _run(latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(sink)))
 
 
 def observation_sink_stream(
@@ -125,3 +124,15 @@ def observation_sink_stream(
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
     """A sink written per batch, as one table (without the batch id)."""
     return spark.read.parquet(sink).drop("batch_id")
+
+
+def read_latest_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
+    """An update-mode sink written per batch, reduced to the latest row per key.
+
+    A key's row from the highest batch id carries its current aggregate; the
+    reduction is an ordinary partial aggregate over the update rows.
+    """
+    df = spark.read.parquet(sink)
+    values = [c for c in df.columns if c not in keys and c != "batch_id"]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -109,6 +109,32 @@ def test_stream_dedup_survives_restart(spark, scratch):
     assert ids == [1, 2, 3]
 
 
+def test_window_counts_update_across_restarts(spark, scratch):
+    schema = SCHEMAS["api_responses"]
+    import datetime as dt
+
+    h = dt.datetime(2026, 1, 1, 10, 5)
+    # Replies made up for the test: the 10:00 window of station 1 gets replies
+    # in both deliveries, reply 2 comes twice, station 2 only in the first.
+    first = [(1, 10, 1, h, 200, "{}", None), (2, 11, 1, h, 500, "err", None), (4, 13, 2, h, 200, "{}", None)]
+    second = [
+        (2, 11, 1, h, 500, "err", None),
+        (3, 12, 1, h + dt.timedelta(minutes=50), None, None, "timeout"),
+        (5, 14, 1, h + dt.timedelta(hours=1), 200, "{}", None),
+    ]
+    src, sink, ckpt = f"{scratch}/src", f"{scratch}/sink", f"{scratch}/ckpt"
+    spark.createDataFrame(first, schema).write.mode("append").parquet(src)
+    rs.reply_window_counts_stream(spark, src, sink, ckpt)
+    spark.createDataFrame(second, schema).write.mode("append").parquet(src)
+    rs.reply_window_counts_stream(spark, src, sink, ckpt)
+    rs.reply_window_counts_stream(spark, src, sink, ckpt)
+    got = {
+        (r["station_id"], r["window_start"].hour): (r["n_replies"], r["n_ok"], r["n_failed"])
+        for r in rs.read_latest_rows(spark, sink, ["station_id", "window_start"]).collect()
+    }
+    assert got == {(1, 10): (3, 1, 2), (2, 10): (1, 1, 0), (1, 11): (1, 1, 0)}
+
+
 def test_day_partitions_replace_only_their_day(spark, scratch):
     import datetime as dt
 
