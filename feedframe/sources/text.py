@@ -15,6 +15,7 @@ def text_scan(
     paths: str | Sequence[str],
     root: str | None = None,
     recursive: bool = True,
+    whole_file: bool = False,
 ) -> DataFrame:
     """One row per line: ``path`` (relative to ``root``), ``line_no`` from 1, ``value``.
 
@@ -23,10 +24,18 @@ def text_scan(
     that load in parallel (a line belongs to the piece it starts in), so no
     file has to fit in one task; line numbers come from each piece's offset
     within its file (see ``number_in_file``).
+
+    With ``whole_file`` each non-empty file is one row (``path``, ``value``),
+    its text unchanged, as a plain ``read()`` of the file gives it; such a
+    file is read by one task and must stay under 2 GB.  Spark plans no split
+    for an empty file, so it gives no row here either.
     """
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
+    if whole_file:
+        whole = reader.text(_paths(paths), wholetext=True)
+        return whole.select(_relative_path(root).alias("path"), "value")
     staged = reader.text(_paths(paths)).select(
         _relative_path(root).alias("path"),
         F.col("_metadata.file_block_start").alias("_blk"),

@@ -78,6 +78,13 @@ def test_text_scan_lines(spark, scratch):
     ]
 
 
+def test_text_scan_whole_files(spark, scratch):
+    _write(f"{scratch}/w/a.txt", "one two\r\n\r\nthree\rfour\n\n")
+    _write(f"{scratch}/w/empty.txt", "")
+    rows = text_scan(spark, f"{scratch}/w", root=scratch, whole_file=True).collect()
+    assert {(r["path"], r["value"]) for r in rows} == {("/w/a.txt", "one two\r\n\r\nthree\rfour\n\n")}
+
+
 def test_merge_never_lets_older_rows_win(spark):
     cols = "station_id BIGINT, dt BIGINT, received_at TIMESTAMP, response_id BIGINT, location STRING, temperature_c DOUBLE, weather_condition STRING"
     import datetime as dt
