@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.sources.csv import CSV_READ_OPTIONS, _numbered, missing_to_null, path_exists
+from feedframe.sources.csv import CSV_READ_OPTIONS, _numbered, _relative_path, missing_to_null, path_exists
 
 OBSERVATION_SCHEMA = "location STRING, temperature_c STRING, weather_condition STRING, timestamp STRING"
 OBSERVATION_HEADERS = (
@@ -61,6 +61,33 @@ def _observation_records(batch: DataFrame, root: str | None) -> DataFrame:
     )
 
 
+def observation_arrivals(
+    spark: SparkSession, directory: str, sink: str, checkpoint: str, root: str | None = None
+) -> None:
+    """Typed rows of newly arrived observation files, appended to ``sink``.
+
+    Rows are read by position under the ``temperature_c`` layout (files with
+    the other header too), the temperature's missing-value tokens become
+    NULL and the rest is cast to double; ``path`` is relative to ``root``.
+    Batches are written under their batch id, so a replayed batch replaces
+    itself, and the checkpoint keeps the paths already read.
+    """
+    stream = file_arrival_stream(spark, directory)
+    typed = stream.select(
+        _relative_path(root, "path").alias("path"),
+        "location",
+        missing_to_null("temperature_c").try_cast("double").alias("temperature_c"),
+        "weather_condition",
+        "timestamp",
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    q = typed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
+    q.awaitTermination()
+
+
 def ingest_observation_files(
     spark: SparkSession, directory: str, sink: str, checkpoint: str, root: str | None = None
 ) -> None:
