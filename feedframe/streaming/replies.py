@@ -136,3 +136,17 @@ def read_latest_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFra
     values = [c for c in df.columns if c not in keys and c != "batch_id"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def read_current_conditions(spark: SparkSession, sink: str) -> DataFrame:
+    """The current-conditions sink as a table: each station's latest usable
+    observation with its reading time as UTC text."""
+    m = read_latest_rows(spark, sink, ["station_id"])
+    return m.select(
+        "station_id",
+        "m.response_id",
+        "m.location",
+        "m.temperature_c",
+        "m.weather_condition",
+        obs.epoch_to_utc_text("m.dt").alias("timestamp"),
+    )
