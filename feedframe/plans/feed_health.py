@@ -67,6 +67,28 @@ def fetch_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def station_daily_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and UTC day of scheduling: requests sent, answered, answered
+    with 200 and turned into observations, with the usable share.
+
+    The daily view of a station's feed: a day with requests but no usable
+    observation shows up with ``usable_share`` 0.  The per-request flags hold
+    one row per request, so the join on the unique ``request_id`` is even,
+    and the counts are partial aggregates whatever a station's share.
+    """
+    flags = _reply_flags_per_request(spark, tables_dir)
+    req = _requests(spark, tables_dir).select(
+        "request_id", "station_id", timestamp_utc_date("scheduled_at").alias("day")
+    )
+    counts = req.join(flags, "request_id", "left").groupBy("station_id", "day").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(F.coalesce("answered", F.lit(False))).alias("n_answered"),
+        F.count_if(F.coalesce("any_ok", F.lit(False))).alias("n_ok"),
+        F.count_if(F.coalesce("usable", F.lit(False))).alias("n_usable"),
+    )
+    return counts.withColumn("usable_share", F.col("n_usable") / F.col("n_requests"))
+
+
 def unanswered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests with no reply at all (a transport-error row counts as a reply)."""
     answered = _replies(spark, tables_dir).select("request_id")

@@ -127,6 +127,20 @@ FROM fetch_requests q LEFT JOIN r USING (request_id) LEFT JOIN u USING (request_
 GROUP BY q.run_id
 """
 
+STATION_DAILY_AVAILABILITY = f"""
+WITH r AS (SELECT request_id, bool_or(coalesce(status = 200, false)) AS any_ok FROM api_responses GROUP BY request_id),
+u AS (SELECT DISTINCT request_id FROM ({USABLE_OBSERVATIONS})),
+g AS (
+  SELECT q.station_id, {_UTC_DAY.format(ts='q.scheduled_at')} AS day, count(DISTINCT q.request_id) AS n_requests,
+    count(DISTINCT CASE WHEN r.request_id IS NOT NULL THEN q.request_id END) AS n_answered,
+    count(DISTINCT CASE WHEN r.any_ok THEN q.request_id END) AS n_ok,
+    count(DISTINCT CASE WHEN u.request_id IS NOT NULL THEN q.request_id END) AS n_usable
+  FROM fetch_requests q LEFT JOIN r USING (request_id) LEFT JOIN u USING (request_id)
+  GROUP BY ALL
+)
+SELECT *, n_usable / n_requests AS usable_share FROM g
+"""
+
 RETRY_OUTCOMES = f"""
 WITH u AS (SELECT DISTINCT request_id FROM ({USABLE_OBSERVATIONS})),
 g AS (
