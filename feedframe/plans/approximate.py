@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedframe.functions.time import epoch_to_utc_date
+from feedframe.functions.time import epoch_to_utc_date, timestamp_utc_date
 from feedframe.plans.observation_stats import normalized_condition, station_countries, usable_observations
 from feedframe.tables import read_table
 
@@ -41,6 +41,32 @@ def approx_temperature_quantiles(spark: SparkSession, tables_dir: str, accuracy:
     return agg.select("country", "n_obs", F.col("q")[0].alias("p50_c"), F.col("q")[1].alias("p90_c"))
 
 
+def reply_latency_daily(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per UTC day of scheduling: distinct replies and the delay from a
+    request's scheduled time to its reply's arrival, in seconds.
+
+    ``p50_delay_s`` and ``p95_delay_s`` come from quantile summaries whose
+    rank error is about 1/``accuracy`` of the day's replies; they are merged
+    across partitions, so a busy day costs a bounded state.  ``max_delay_s``
+    is exact.  Copies of a reply count once; replies whose request is not in
+    the request table are left out.
+    """
+    replies = read_table(spark, tables_dir, "api_responses").select("response_id", "request_id", "received_at").distinct()
+    requests = read_table(spark, tables_dir, "fetch_requests").select("request_id", "scheduled_at")
+    delay = (F.unix_micros("received_at") - F.unix_micros("scheduled_at")) / F.lit(1_000_000.0)
+    timed = replies.join(requests, "request_id").select(
+        timestamp_utc_date("scheduled_at").alias("day"), delay.alias("delay_s")
+    )
+    agg = timed.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_replies"),
+        F.percentile_approx("delay_s", [0.5, 0.95], accuracy).alias("q"),
+        F.max("delay_s").alias("max_delay_s"),
+    )
+    return agg.select(
+        "day", "n_replies", F.col("q")[0].alias("p50_delay_s"), F.col("q")[1].alias("p95_delay_s"), "max_delay_s"
+    )
+
+
 def approx_frequent_conditions(
     spark: SparkSession, tables_dir: str, min_share: float = 0.05, buckets: int = 1 << 16
 ) -> DataFrame:

@@ -76,3 +76,28 @@ def test_sample_is_reproducible_and_binomial(spark, sf001):
     half = 3.29 * math.sqrt(n * p * (1 - p))
     assert n * p - half <= len(ids_a) <= n * p + half
     assert a.select("response_id").distinct().count() == a.count()
+
+
+def test_reply_latency_within_one_percent_of_rank(spark, sf001):
+    exact = duckdb_rows(
+        sf001,
+        "SELECT CAST(q.scheduled_at AS DATE) AS day, "
+        "(epoch_us(r.received_at) - epoch_us(q.scheduled_at)) / 1e6 AS d "
+        "FROM (SELECT DISTINCT response_id, request_id, received_at FROM api_responses) r "
+        "JOIN fetch_requests q USING (request_id)",
+    )
+    groups = {}
+    for r in exact.itertuples():
+        groups.setdefault(r.day.date(), []).append(r.d)
+    got = {r["day"]: r for r in approximate.reply_latency_daily(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for day, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[day]["n_replies"] == n
+        assert abs(got[day]["max_delay_s"] - values[-1]) < 1e-6
+        for q, col in ((0.5, "p50_delay_s"), (0.95, "p95_delay_s")):
+            v = got[day][col]
+            lo = sum(1 for x in values if x < v - 1e-9)
+            hi = sum(1 for x in values if x <= v + 1e-9)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1, (day, col)
