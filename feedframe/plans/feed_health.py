@@ -89,6 +89,25 @@ def station_daily_availability(spark: SparkSession, tables_dir: str) -> DataFram
     return counts.withColumn("usable_share", F.col("n_usable") / F.col("n_requests"))
 
 
+def reply_copies_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of arrival: replies, deliveries, replies delivered more
+    than once and the most copies of one reply.
+
+    Copies are equal rows, so they share their arrival day.  Only the narrow
+    (response_id, received_at) pair is shuffled, partially counted on the map
+    side; the second grouping runs over one row per reply.
+    """
+    per_reply = _replies(spark, tables_dir).groupBy("response_id", "received_at").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    return per_reply.groupBy(timestamp_utc_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_replies"),
+        F.sum("copies").alias("n_deliveries"),
+        F.count_if(F.col("copies") > 1).alias("n_repeated"),
+        F.max("copies").alias("max_copies"),
+    )
+
+
 def unanswered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests with no reply at all (a transport-error row counts as a reply)."""
     answered = _replies(spark, tables_dir).select("request_id")

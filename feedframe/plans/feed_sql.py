@@ -141,6 +141,13 @@ g AS (
 SELECT *, n_usable / n_requests AS usable_share FROM g
 """
 
+REPLY_COPIES_DAILY = f"""
+WITH c AS (SELECT response_id, received_at, count(*) AS copies FROM api_responses GROUP BY ALL)
+SELECT {_UTC_DAY.format(ts='received_at')} AS day, count(*) AS n_replies, sum(copies) AS n_deliveries,
+  count(*) FILTER (WHERE copies > 1) AS n_repeated, max(copies) AS max_copies
+FROM c GROUP BY 1
+"""
+
 RETRY_OUTCOMES = f"""
 WITH u AS (SELECT DISTINCT request_id FROM ({USABLE_OBSERVATIONS})),
 g AS (
