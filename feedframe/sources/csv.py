@@ -18,10 +18,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.session import checkpointed
+from feedframe.sources.positions import number_in_file
 
 CSV_READ_OPTIONS = {
     "multiLine": "true",
@@ -62,41 +62,6 @@ def _numbered(
     return number_in_file(staged, number, columns)
 
 
-# Splits whose offsets are broadcast to the rows; one row per split of about
-# 128 MB, so a million covers 100+ TB of input and stays near 100 MB.
-BROADCAST_SPLITS = 1_000_000
-
-
-def number_in_file(staged: DataFrame, number: str, columns: Sequence[str]) -> DataFrame:
-    """1-based position of each row within its file, without sorting the rows.
-
-    ``staged`` holds ``path``, ``_blk`` (start offset of the file split the
-    row was read from) and ``_pos`` (``monotonically_increasing_id`` taken
-    straight after the scan).  A task reads a split's rows in file order and
-    numbers them consecutively, so a row's place in its split is ``_pos``
-    minus the split's smallest ``_pos``; the rows of the file's earlier
-    splits come before it.  Only one row per split is aggregated and
-    windowed; that table is checkpointed and counted, and broadcast to the
-    rows when it holds at most ``BROADCAST_SPLITS`` rows (otherwise the rows
-    meet it in a shuffle join whose keys are single splits).  Recomputing a
-    lost task reads the same split into the same partition, which yields the
-    same ids.
-    """
-    splits = staged.groupBy("path", "_blk").agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    earlier = Window.partitionBy("path").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    splits = checkpointed(
-        splits.select(
-            "path", "_blk", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-        )
-    )
-    if splits.count() <= BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
-    place = F.col("_pos") - F.col("_first") + F.col("_before") + 1
-    return staged.join(splits, ["path", "_blk"]).select("path", place.cast("bigint").alias(number), *columns)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (checked on the driver)."""
     jvm = spark.sparkContext._jvm

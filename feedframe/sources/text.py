@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.sources.csv import _paths, _relative_path, number_in_file
+from feedframe.sources.csv import _paths, _relative_path
+from feedframe.sources.positions import number_in_file
 
 
 def text_scan(
