@@ -14,4 +14,4 @@ def text_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def text_line_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Words per line of each file; per file they add up to the file's count."""
-    return scan(spark, root, root=root).select("path", "line_no", word_count("value").alias("n_words"))
+    return scan(spark, root, root=root, per_line=("n_words", word_count))

@@ -9,19 +9,18 @@ read as NULL.  Spark's reader does all of this with ``multiLine`` on, which
 reads each file start to end in one task (a quoted line break makes a file
 unsplittable) while many files still load in parallel.
 
-Positions: rows of one file come out of a read in file order, so
-``monotonically_increasing_id`` offsets within each file split, plus the rows
-of the file's earlier splits, give the 1-based record number.
+Positions: rows of one file come out of a multi-line read in file order, so
+numbering them by ``monotonically_increasing_id`` inside each path gives the
+1-based record number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedframe.sources.positions import number_in_file
 
 CSV_READ_OPTIONS = {
     "multiLine": "true",
@@ -52,14 +51,20 @@ def _relative_path(root: str | None, file_col: str | None = None) -> Column:
 def _numbered(
     df: DataFrame, columns: Sequence[str], root: str | None, number: str, file_col: str | None = None
 ) -> DataFrame:
-    block = F.lit(0).cast("bigint") if file_col else F.col("_metadata.file_block_start")
+    """Number the records of each file from 1, in file order.
+
+    A multi-line read parses each file start to end in one task, and its
+    records get consecutive ids there; the window over one path sorts rows
+    that one task produced, so it adds no per-file limit beyond the read
+    itself, and it runs on the same single scan as the rows.
+    """
     staged = df.select(
         _relative_path(root, file_col).alias("path"),
-        block.alias("_blk"),
         F.monotonically_increasing_id().alias("_pos"),
         *columns,
     )
-    return number_in_file(staged, number, columns)
+    w = Window.partitionBy("path").orderBy("_pos")
+    return staged.select("path", F.row_number().over(w).cast("bigint").alias(number), *columns)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -26,10 +26,15 @@ def number_in_file(staged: DataFrame, number: str, columns: Sequence[str]) -> Da
     splits come before it.  Only one row per split is aggregated and
     windowed; that table is checkpointed and counted, and broadcast to the
     rows when it holds at most ``BROADCAST_SPLITS`` rows (otherwise the rows
-    meet it in a shuffle join whose keys are single splits).  Recomputing a
-    lost task reads the same split into the same partition, which yields the
-    same ids.
+    meet it in a shuffle join whose keys are single splits).
+
+    ``staged`` is checkpointed first, so the split table and the rows come
+    from one read of the files: a second, separately planned scan could cut
+    or pack the splits differently (the split size follows the cluster's
+    parallelism and the session's file settings), and its ids would not
+    match.  Stage only the narrow columns the result needs.
     """
+    staged = checkpointed(staged)
     splits = staged.groupBy("path", "_blk").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
     )

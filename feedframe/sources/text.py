@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedframe.sources.csv import _paths, _relative_path
@@ -17,6 +17,7 @@ def text_scan(
     root: str | None = None,
     recursive: bool = True,
     whole_file: bool = False,
+    per_line: tuple[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """One row per line: ``path`` (relative to ``root``), ``line_no`` from 1, ``value``.
 
@@ -26,6 +27,9 @@ def text_scan(
     file has to fit in one task; line numbers come from each piece's offset
     within its file (see ``number_in_file``).
 
+    ``per_line`` = (name, function of the line) returns that value in place
+    of the text, e.g. a word count; only it is staged for the numbering.
+
     With ``whole_file`` each non-empty file is one row (``path``, ``value``),
     its text unchanged, as a plain ``read()`` of the file gives it; such a
     file is read by one task and must stay under 2 GB.  Spark plans no split
@@ -37,10 +41,11 @@ def text_scan(
     if whole_file:
         whole = reader.text(_paths(paths), wholetext=True)
         return whole.select(_relative_path(root).alias("path"), "value")
+    name, expr = per_line if per_line else ("value", lambda c: c)
     staged = reader.text(_paths(paths)).select(
         _relative_path(root).alias("path"),
         F.col("_metadata.file_block_start").alias("_blk"),
         F.monotonically_increasing_id().alias("_pos"),
-        "value",
+        expr(F.col("value")).alias(name),
     )
-    return number_in_file(staged, "line_no", ["value"])
+    return number_in_file(staged, "line_no", [name])

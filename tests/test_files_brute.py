@@ -150,8 +150,12 @@ def test_text_lines_numbered_across_file_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
         spark.conf.set("spark.sql.files.openCostInBytes", "1")
         lines = text_files.text_scan(spark, root)
-        assert lines.rdd.getNumPartitions() > 20
-        assert {tuple(x) for x in lines.collect()} == want
+        counts = text_files.text_line_word_counts(spark, root)
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+    # The split settings are back to their defaults before the rows are read:
+    # the numbering must not depend on how a later scan would cut the files.
+    assert lines.rdd.getNumPartitions() > 20
+    assert {tuple(x) for x in lines.collect()} == want
+    assert {tuple(x) for x in counts.collect()} == {(p, i, len(v.split())) for p, i, v in want}
