@@ -81,3 +81,33 @@ def test_published_values_read_back_with_their_types(spark):
     assert (back[1]["age"], back[1]["city"], back[1]["temperature"], back[1]["is_sunny"]) == (1, "Pune", 18.5, True)
     assert (back[2]["age"], back[2]["city"], back[2]["is_sunny"]) == (-1, None, None)
     assert back[3]["city"] == 'a, "b"' and back[3]["is_sunny"] is False
+
+
+def test_named_values_wide_holds_every_current_value(spark, sf001):
+    import json
+
+    from feedframe.plans import feed_sql, named_values
+    from tests.compare import duckdb_rows
+
+    def parsed(text):
+        try:
+            return json.loads(text)
+        except (TypeError, ValueError):
+            return None
+
+    current = duckdb_rows(sf001, feed_sql.NAMED_VALUES_CURRENT)
+    want = {}
+    for r in current.itertuples():
+        want.setdefault((r.run_id, r.dag_id, r.task_id), {})[r.key] = parsed(r.value)
+    wide = named_values.named_values_wide(spark, sf001)
+    flat = wide.select(
+        "run_id", "dag_id", "task_id", "n_keys", F.explode("values").alias("key", "value")
+    ).select("run_id", "dag_id", "task_id", "n_keys", "key", F.to_json("value").alias("json"))
+    got, sizes = {}, {}
+    for r in flat.collect():
+        group = (r["run_id"], r["dag_id"], r["task_id"])
+        got.setdefault(group, {})[r["key"]] = parsed(r["json"])
+        sizes[group] = r["n_keys"]
+    assert got == want
+    assert sizes == {g: len(v) for g, v in want.items()}
+    assert wide.count() == len(want)
