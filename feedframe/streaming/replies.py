@@ -134,7 +134,9 @@ def read_latest_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFra
     """
     df = spark.read.parquet(sink)
     values = [c for c in df.columns if c not in keys and c != "batch_id"]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    # The batch id is compared as a number even where partition values are read as text.
+    batch = F.col("batch_id").cast("bigint")
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), batch).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
