@@ -85,13 +85,13 @@ def _sketch(piece: pa.RecordBatch, n: int, tiles: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [
             piece.column("id"),
-            piece.column("text_key"),
+            piece.column("row_key"),
             pa.array(sizes),
             pa.array(set_ids, mask=sizes == 0),
             tile_keys,
             *(pa.array(np.ascontiguousarray(x)) for x in bits.T),
         ],
-        ["id", "text_key", "size", "set_id", "tiles", *_BITS],
+        ["id", "row_key", "size", "set_id", "tiles", *_BITS],
     )
 
 
@@ -136,25 +136,25 @@ def near_duplicates(
     """Similarity component of every text of ``df``.
 
     Words are runs without blanks, A-Z lower-cased.  Returns one row per row of
-    ``df`` with ``id``, ``size`` (distinct n-grams), ``set_id`` (equal for equal
-    n-gram sets) and ``component_id``, the least id that links lead to.  Texts that
-    are null or without words have size 0, a null ``set_id`` and their own id as
-    component; rows with a null id take part, but never name a component unless
-    all of its ids are null.
+    ``df`` with ``id``, ``row_key`` (a hash of id and text), ``size`` (distinct
+    n-grams), ``group`` (equal within a component only) and ``component_id``, the
+    least id that links lead to.  Texts that are null or without words have size 0,
+    a null ``group`` and their own id as component; rows with a null id take part,
+    but never name a component unless all of its ids are null.
     """
     share = (percent / 100) ** 2
     tiles = math.ceil(math.log(MISSED) / math.log(1 - share)) if share < 1 else 1
     texts = df.select(
         F.col(id_column).alias("id"),
         F.col(text_column).alias("text"),
-        F.xxhash64(text_column).alias("text_key"),
+        F.xxhash64(id_column, text_column).alias("row_key"),
     )
     id_type = texts.schema["id"].dataType.simpleString()
     sketches = staged(
         map_texts(
             texts,
             lambda piece: _sketch(piece, n, tiles),
-            f"id {id_type}, text_key long, size long, set_id long, tiles array<long>, "
+            f"id {id_type}, row_key long, size long, set_id long, tiles array<long>, "
             + ", ".join(f"{x} long" for x in _BITS),
         ),
         "near_duplicates",
@@ -171,7 +171,7 @@ def near_duplicates(
     members = staged(members.join(shared, "tile").distinct(), "near_duplicates")
     met = members.select("set_id").distinct()
     nodes = staged(
-        sketches.join(met, "set_id", "left_semi").dropDuplicates(["set_id"]).select("set_id", "id", "text_key", "size", *_BITS),
+        sketches.join(met, "set_id", "left_semi").dropDuplicates(["set_id"]).select("set_id", "id", "row_key", "size", *_BITS),
         "near_duplicates",
     )
     grams = _gram_arrays(texts, nodes, n)
@@ -206,9 +206,12 @@ def near_duplicates(
         .select("set_id", F.coalesce("root", "set_id").alias("root"), "least_id")
     )
     named = least.join(least.groupBy("root").agg(F.min("least_id").alias("component_id")), "root")
-    return sketches.select("id", "size", "set_id").join(
-        named.select("set_id", "component_id"), "set_id", "left"
-    ).select("id", "size", "set_id", F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+    component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id"))
+    return (
+        sketches.select("id", "row_key", "size", "set_id")
+        .join(named.select("set_id", "root", "component_id"), "set_id", "left")
+        .select("id", "row_key", "size", F.col("root").alias("group"), component.alias("component_id"))
+    )
 
 
 def _gram_arrays(texts: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
@@ -220,9 +223,7 @@ def _gram_arrays(texts: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
             [piece.column("set_id"), pa.array(grams, type=pa.binary())], ["set_id", "grams"]
         )
 
-    # The hash of the text tells rows apart that repeat an id or have none.
-    wanted = nodes.select(F.col("id").alias("node_id"), "text_key", "set_id")
-    found = texts.join(wanted, "text_key").where(F.col("id").eqNullSafe(F.col("node_id")))
+    found = texts.join(nodes.select("row_key", "set_id"), "row_key")
     return staged(
         map_texts(found.select("text", "set_id"), cut, "set_id long, grams binary"), "near_duplicates"
     )
@@ -262,6 +263,35 @@ def _pairs_across(members: DataFrame, nodes: DataFrame, roots: DataFrame, percen
     )
 
 
+def without_near_duplicates(
+    df: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Rows of ``df``, one of each group of near duplicates: the one with the least id.
+
+    Rows with a null id give way to others.  Texts that are null or without words are
+    not duplicates of anything, so all of them stay.  Columns are those of ``df``.
+    """
+    found = near_duplicates(df, id_column, text_column)
+    chosen = (
+        found.where("size > 0")
+        .groupBy("group")
+        .agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key")).getField("row_key").alias("row_key"))
+        .select("row_key", F.lit(1).alias("copies"))
+        .union(found.where("size = 0").groupBy("row_key").agg(F.count("*").cast("int").alias("copies")))
+    )
+    rows = df.select(
+        F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row"),
+        F.xxhash64(id_column, text_column).alias("row_key"),
+    )
+    same = Window.partitionBy("row_key").orderBy("row_key")
+    return (
+        rows.join(chosen, "row_key")
+        .withColumn("nth", F.row_number().over(same))
+        .where("nth <= copies")
+        .select(*(F.col("row").getField(c).alias(c) for c in df.columns))
+    )
+
+
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``n_shingles`` and ``component_id`` of every document."""
     found = near_duplicates(read(spark, tables_dir, "documents"))

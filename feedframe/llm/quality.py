@@ -28,7 +28,8 @@ FEATURES = WORD_BUCKETS + 256 + 5
 DIMENSIONS = 8
 #: Most labelled texts that a model learns from.
 SAMPLE_TEXTS = 8000
-EPOCHS = 12
+#: Gradient steps, and texts in each; small samples are gone through more often.
+STEPS = 750
 BATCH = 128
 
 
@@ -121,28 +122,29 @@ def fit(x: Features, good: np.ndarray) -> QualityModel:
         random.normal(0, 0.05, (FEATURES, DIMENSIONS)),
     )
     seen = [np.full(FEATURES, 1e-2), np.full((FEATURES, DIMENSIONS), 1e-2)]
-    for _ in range(EPOCHS):
-        order = random.permutation(len(good))
-        for at in range(0, len(order), BATCH):
-            rows = order[at : at + BATCH]
-            size = x.first[rows + 1] - x.first[rows]
-            first = np.concatenate(([0], np.cumsum(size)))
-            entry = np.arange(first[-1]) + np.repeat(x.first[rows] - first[:-1], size)
-            some = Features(first, x.index[entry], x.value[entry])
-            margins, sums = _margins(model, some)
-            error = np.repeat((_chance(margins) - good[rows]) / len(rows), size) * some.value
-            used, which = np.unique(some.index, return_inverse=True)
-            steps = [np.bincount(which, error) + 1e-5 * model.weights[used]]
-            pull = error[:, None] * (
-                np.repeat(sums, size, axis=0) - some.value[:, None] * model.vectors[some.index]
-            )
-            steps.append(
-                np.column_stack([np.bincount(which, pull[:, k]) for k in range(DIMENSIONS)])
-                + 1e-5 * model.vectors[used]
-            )
-            for values, step, total in zip((model.weights, model.vectors), steps, seen):
-                total[used] += step**2
-                values[used] -= 0.1 * step / np.sqrt(total[used])
+    order = np.zeros(0, dtype=np.int64)
+    for _ in range(STEPS if len(good) else 0):
+        if not len(order):
+            order = random.permutation(len(good))
+        rows, order = order[:BATCH], order[BATCH:]
+        size = x.first[rows + 1] - x.first[rows]
+        first = np.concatenate(([0], np.cumsum(size)))
+        entry = np.arange(first[-1]) + np.repeat(x.first[rows] - first[:-1], size)
+        some = Features(first, x.index[entry], x.value[entry])
+        margins, sums = _margins(model, some)
+        error = np.repeat((_chance(margins) - good[rows]) / len(rows), size) * some.value
+        used, which = np.unique(some.index, return_inverse=True)
+        steps = [np.bincount(which, error) + 1e-5 * model.weights[used]]
+        pull = error[:, None] * (
+            np.repeat(sums, size, axis=0) - some.value[:, None] * model.vectors[some.index]
+        )
+        steps.append(
+            np.column_stack([np.bincount(which, pull[:, k]) for k in range(DIMENSIONS)])
+            + 1e-5 * model.vectors[used]
+        )
+        for values, step, total in zip((model.weights, model.vectors), steps, seen):
+            total[used] += step**2
+            values[used] -= 0.1 * step / np.sqrt(total[used])
     return model
 
 

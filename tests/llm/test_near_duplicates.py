@@ -3,7 +3,7 @@
 import random
 import re
 
-from feedframe.llm.near_duplicates import near_duplicates
+from feedframe.llm.near_duplicates import near_duplicates, without_near_duplicates
 
 
 def expected(rows):
@@ -56,3 +56,14 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     found = sorted((r.id or -1, r.component_id) for r in near_duplicates(df).collect())
     assert found == [(-1, 7), (7, 7), (7, 7), (9, 9)]
     assert near_duplicates(df.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = "a b c d e f g h"
+    rows = [(7, text, 1), (7, text, 1), (None, text, 1), (8, text + " ", 2), (9, None, 3), (9, None, 3), (7, "other", 4)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, size int")
+    left = without_near_duplicates(df)
+    assert left.columns == df.columns
+    assert sorted(map(str, left.collect())) == sorted(
+        map(str, spark.createDataFrame([rows[0], rows[4], rows[5], rows[6]], df.schema).collect())
+    )
