@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from feedframe.session import run_folder
 
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 2 << 20
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
