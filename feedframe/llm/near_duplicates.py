@@ -162,11 +162,13 @@ def near_duplicates(
 
     # Tiles that at least two different sets share, each with a few leaders.
     members = sketches.where("size > 0").select(F.explode("tiles").alias("tile"), "set_id")
-    shared = (
+    # Written out, so that the planner can split a tile with very many sets in the join.
+    shared = staged(
         members.groupBy("tile")
         .agg(*(F.min(F.col("set_id").bitwiseXOR(F.lit(s))).alias(f"s{i}") for i, s in enumerate(_SCRAMBLES)))
         .where(F.col("s0") != F.col("s3").bitwiseXOR(F.lit(-1)))
-        .select("tile", F.array(*(F.col(f"s{i}").bitwiseXOR(F.lit(s)) for i, s in enumerate(_SCRAMBLES))).alias("leaders"))
+        .select("tile", F.array(*(F.col(f"s{i}").bitwiseXOR(F.lit(s)) for i, s in enumerate(_SCRAMBLES))).alias("leaders")),
+        "near_duplicates",
     )
     members = staged(members.join(shared, "tile").distinct(), "near_duplicates")
     met = members.select("set_id").distinct()
@@ -243,11 +245,12 @@ def _pairs_across(members: DataFrame, nodes: DataFrame, roots: DataFrame, percen
         "near_duplicates",
     )
     counts = placed.groupBy("tile", "root").agg(F.count("*").alias("rows"))
-    main = (
+    main = staged(
         counts.groupBy("tile")
         .agg(F.count("*").alias("roots"), F.max(F.struct("rows", "root")).getField("root").alias("main"))
         .where("roots > 1")
-        .select("tile", "main")
+        .select("tile", "main"),
+        "near_duplicates",
     )
     sized = placed.join(main, "tile").join(nodes, "set_id").withColumn("band", band)
     outside = sized.where("root <> main").withColumn(
