@@ -14,8 +14,8 @@ from feedframe.llm.decontamination import contaminated, find_benchmark_passages
 from feedframe.llm.mixing import mix_sources
 from feedframe.llm.near_duplicates import without_near_duplicates
 from feedframe.llm.quality import labelled_documents, train_quality_model, with_quality_score
-from feedframe.llm.sharding import shard_rows, text_size
-from feedframe.llm.texts import read, staged
+from feedframe.llm.sharding import shard_rows
+from feedframe.llm.texts import read, staged, text_size
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put all documents in the order in which their sources take turns."""
-    return mix_sources(docs, ["doc_id"]).orderBy("mix.turn", "mix.start").drop("mix")
+    return mix_sources(docs, ["doc_id"], text_size()).orderBy("mix.turn", "mix.start").drop("mix")
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

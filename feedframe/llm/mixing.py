@@ -19,7 +19,7 @@ import heapq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedframe.llm.texts import read
+from feedframe.llm.texts import read, text_size
 
 BLOCK_BYTES = 1 << 16
 #: Turns of a cycle for each source, which sets how finely weights are met.
@@ -62,8 +62,8 @@ def cycle_turns(blocks: list[int]) -> list[tuple[int, int, int, int, int]]:
 def mix_sources(
     df: DataFrame,
     order_by: list[str],
+    size: Column,
     source_column: str = "source",
-    text_column: str = "text",
     weights: dict[str | None, float] | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -74,12 +74,11 @@ def mix_sources(
     Within a source, texts follow in a fixed random order that ``order_by`` decides;
     rows equal in those columns may change places.  The struct holds ``block`` (of the
     source), its ``release`` and ``deadline``, its ``turn`` and the ``start`` of the text
-    within its source in bytes.  A null source is a source of its own; a null text
-    takes one byte.  A column named ``mix`` is replaced.
+    within its source in bytes.  ``size`` is the bytes of a row, a positive long.  A null
+    source is a source of its own.  A column named ``mix`` is replaced.
     """
     kept = [c for c in df.columns if c != "mix"]
     source = F.col(source_column)
-    size = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long") + 1
     sizes = df.groupBy(source.alias("source")).agg(F.sum(size).alias("bytes"))
     known = sizes.orderBy("source").limit(MOST_SOURCES + 1).collect()
     if len(known) > MOST_SOURCES:
@@ -143,7 +142,5 @@ def _joined(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn of every document in the mixture of all sources."""
-    documents = read(spark, tables_dir, "documents")
-    return mix_sources(documents.select("doc_id", "source", "text"), ["doc_id"]).select(
-        "doc_id", "source", "mix.*"
-    )
+    documents = read(spark, tables_dir, "documents").select("doc_id", "source", text_size().alias("size"))
+    return mix_sources(documents, ["doc_id"], F.col("size")).select("doc_id", "source", "size", "mix.*")

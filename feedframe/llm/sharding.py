@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedframe.llm.texts import read, staged
+from feedframe.llm.texts import read, staged, text_size
 
 SHARDS = 16
 #: Pieces that each shard is put together from, at least.
@@ -123,11 +123,6 @@ def shard_rows(
     )
 
 
-def text_size(column: str = "text") -> Column:
-    """UTF-8 bytes of a text and one for its end; a null text has no bytes."""
-    return F.coalesce(F.octet_length(column), F.lit(0)).cast("long") + 1
-
-
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every document; equal texts stay together where they fit."""
     text = F.coalesce("text", F.lit(""))

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from feedframe.llm.mixing import blocks_per_cycle, cycle_turns, mix_sources
+from feedframe.llm.texts import text_size
 
 
 @pytest.mark.parametrize("weights", [[1], [1, 1, 1], [50, 3, 2, 1, 1, 0.01], list(range(1, 40))])
@@ -22,7 +23,7 @@ def test_less_than_one_block_from_target(weights):
 def test_every_row_gets_its_turn(spark):
     rows = [(i, "big" if i % 3 else None, "t" * (i % 50), 9) for i in range(3000)] + [(1, "big", None, 9)] * 2
     df = spark.createDataFrame(rows, "doc_id long, source string, text string, turn int")
-    found = mix_sources(df, ["doc_id"], weights={"big": 3, None: 1}, block_bytes=1000)
+    found = mix_sources(df, ["doc_id"], text_size(), weights={"big": 3, None: 1}, block_bytes=1000)
     mixed = sorted(found.collect(), key=lambda r: (r.mix.turn, r.mix.start))
     assert sorted(map(str, rows)) == sorted(str((r.doc_id, r.source, r.text, r.turn)) for r in mixed)
     upto = Counter()
@@ -32,4 +33,4 @@ def test_every_row_gets_its_turn(spark):
         upto[r.source] += len(r.text or "") + 1
         if upto["big"] < 48000:
             assert abs(upto["big"] - 3 * upto[None]) < 5000
-    assert mix_sources(df.limit(0), ["doc_id"]).count() == 0
+    assert mix_sources(df.limit(0), ["doc_id"], text_size()).count() == 0

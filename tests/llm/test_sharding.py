@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from feedframe.llm.sharding import shard_rows, text_size
+from feedframe.llm.sharding import shard_rows
+from feedframe.llm.texts import text_size
 
 
 def test_shards_are_even_and_without_gaps(spark):
