@@ -6,12 +6,14 @@ gives each feature a weight and a short vector; the product of two vectors weigh
 the pair of features.  All pairs are summed in linear time, since for every
 dimension the sum over pairs is half of (square of the sum - sum of the squares).
 
-Training takes a bounded sample of labelled texts and runs on one machine; scoring
-runs in the tasks, over whole texts.
+Training takes a bounded sample of labelled texts and runs in one task; scoring runs
+in all tasks, over whole texts.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.llm.texts import map_texts, read, with_text_result
+from feedframe.llm.texts import pieces, read, with_text_result
 from feedframe.llm.words import LOWERED, text_bytes, words_of
 
 WORD_BUCKETS = 1 << 15
@@ -100,6 +102,16 @@ def features_of(texts: pa.Array) -> Features:
     )
 
 
+def _joined(parts: list[Features]) -> Features:
+    """Rows of all parts, one after another."""
+    sizes = np.concatenate([np.diff(x.first) for x in parts])
+    return Features(
+        np.concatenate(([0], np.cumsum(sizes))),
+        np.concatenate([x.index.astype(np.int32) for x in parts]),
+        np.concatenate([x.value.astype(np.float32) for x in parts]),
+    )
+
+
 def _margins(model: QualityModel, x: Features) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds of every row, and the sums of its weighted vectors."""
     own = x.value[:, None] * model.vectors[x.index]
@@ -164,31 +176,17 @@ def train_quality_model(
         .limit(SAMPLE_TEXTS)
     )
 
-    def describe(piece: pa.RecordBatch) -> pa.RecordBatch:
-        x = features_of(piece.column("text"))
-        offsets = x.first.astype(np.int32)
-        return pa.RecordBatch.from_arrays(
-            [
-                piece.column("label"),
-                pa.ListArray.from_arrays(offsets, x.index.astype(np.int32)),
-                pa.ListArray.from_arrays(offsets, x.value.astype(np.float32)),
-            ],
-            ["label", "index", "value"],
-        )
-
-    rows = map_texts(sample, describe, "label int, index array<int>, value array<float>").toArrow()
-    rows = rows.combine_chunks()
-    if not len(rows):
-        return fit(Features(np.zeros(1, dtype=np.int64), *[np.zeros(0, dtype=np.int64)] * 2), np.zeros(0))
-    sizes = rows["index"].combine_chunks().value_lengths().to_numpy()
-    return fit(
-        Features(
-            np.concatenate(([0], np.cumsum(sizes, dtype=np.int64))),
-            rows["index"].combine_chunks().flatten().to_numpy(),
-            rows["value"].combine_chunks().flatten().to_numpy().astype(np.float64),
-        ),
-        rows["label"].to_numpy().astype(np.float64),
-    )
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, labels = [features_of(pa.array([], pa.string()))], [np.zeros(0)]
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                found.append(features_of(piece.column("text")))
+                labels.append(piece.column("label").to_numpy())
+        model = fit(_joined(found), np.concatenate(labels))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    # One task learns from the bounded sample, so the driver only handles the model.
+    return pickle.loads(sample.coalesce(1).mapInArrow(learn, "model binary").first().model)
 
 
 def with_quality_score(
