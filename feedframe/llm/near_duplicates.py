@@ -35,6 +35,8 @@ BITMAP_BITS = 1024
 MISSED = 1e-9
 #: Leaders of its tiles that each set is compared with in the first pass.
 LEADERS = 3
+#: Size of the filter that keeps rows without a partner out of a shuffle.
+FILTER_SLOTS = 1 << 20
 
 _BITS = [f"bits{i}" for i in range(BITMAP_BITS // 64)]
 _SCRAMBLES = [0, 0x5555555555555555, -0x5555555555555556, -1]
@@ -126,6 +128,16 @@ def _possible(one: str, other: str, percent: int) -> F.Column:
     )
 
 
+def _mostly_in(df: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """``df`` without most of the rows whose ``key`` is not in ``wanted``, ahead of a join with it.
+
+    Keys are evenly spread hashes.  Only the slots that they fall into are sent to all
+    tasks: ``FILTER_SLOTS`` small numbers at most, however large ``wanted`` is.
+    """
+    slots = wanted.select(F.pmod(wanted_key, F.lit(FILTER_SLOTS)).alias("slot")).distinct()
+    return df.join(F.broadcast(slots), F.pmod(df[key], F.lit(FILTER_SLOTS)) == slots["slot"], "left_semi")
+
+
 def near_duplicates(
     df: DataFrame,
     id_column: str = "doc_id",
@@ -179,7 +191,10 @@ def near_duplicates(
     grams = _gram_arrays(texts, nodes, n)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(grams.toDF("a", "left"), "a").join(grams.toDF("b", "right"), "b")
+        pairs = staged(pairs, "near_duplicates")
+        left = _mostly_in(grams.toDF("a", "left"), "a", pairs, "a")
+        right = _mostly_in(grams.toDF("b", "right"), "b", pairs, "b")
+        both = pairs.join(left, "a").join(right, "b")
         return both.select("a", "b", "left", "right").mapInArrow(
             lambda batches: _overlaps(batches, percent), "a long, b long"
         )
@@ -225,7 +240,7 @@ def _gram_arrays(texts: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
             [piece.column("set_id"), pa.array(grams, type=pa.binary())], ["set_id", "grams"]
         )
 
-    found = texts.join(nodes.select("row_key", "set_id"), "row_key")
+    found = _mostly_in(texts, "row_key", nodes, "row_key").join(nodes.select("row_key", "set_id"), "row_key")
     return staged(
         map_texts(found.select("text", "set_id"), cut, "set_id long, grams binary"), "near_duplicates"
     )
