@@ -186,7 +186,8 @@ def train_quality_model(
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
     # One task learns from the bounded sample, so the driver only handles the model.
-    return pickle.loads(sample.coalesce(1).mapInArrow(learn, "model binary").first().model)
+    found = sample.coalesce(1).mapInArrow(learn, "model binary").first()
+    return pickle.loads(found.model) if found else fit(features_of(pa.array([], pa.string())), np.zeros(0))
 
 
 def with_quality_score(
