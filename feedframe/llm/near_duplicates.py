@@ -192,9 +192,9 @@ def near_duplicates(
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = staged(pairs, "near_duplicates")
-        left = _mostly_in(grams.toDF("a", "left"), "a", pairs, "a")
-        right = _mostly_in(grams.toDF("b", "right"), "b", pairs, "b")
-        both = pairs.join(left, "a").join(right, "b")
+        paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+        some = _mostly_in(grams, "set_id", paired, "set_id")
+        both = pairs.join(some.toDF("a", "left"), "a").join(some.toDF("b", "right"), "b")
         return both.select("a", "b", "left", "right").mapInArrow(
             lambda batches: _overlaps(batches, percent), "a long, b long"
         )
@@ -212,10 +212,10 @@ def near_duplicates(
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-    links = staged(verified(close), "near_duplicates")
-    across = _pairs_across(members, nodes, components(links), percent)
-    links = links.union(verified(across))
-    roots = components(links)
+    # Pairs across components are added to their roots, which is all that is left to join up.
+    roots = components(verified(close))
+    across = verified(_pairs_across(members, nodes, roots, percent))
+    roots = components(roots.toDF("a", "b").union(across))
 
     least = (
         sketches.where("size > 0").groupBy("set_id").agg(F.min("id").alias("least_id"))
