@@ -8,7 +8,7 @@ coerced.  All expressions are JVM built-ins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A body counts as empty when it is NULL or, after surrounding whitespace,
@@ -32,8 +32,18 @@ def is_empty_body(body: Column | str) -> Column:
 
 
 def json_decode(body: Column | str) -> Column:
-    """Parse the body into a VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(_col(body))
+    """Parse the body into a VARIANT; NULL when it is not one valid JSON document.
+
+    Of a repeated key the last value counts, which is a setting of the session.
+    The parser ignores what follows a document, so the body is read as the first
+    of two array elements: more text after it breaks the array or makes it longer.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit(",0]")))
+    alone = F.try_variant_get(pair, "$[1]", "variant").isNotNull() & F.try_variant_get(
+        pair, "$[2]", "variant"
+    ).isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_json_object(body: Column | str, decoded: Column | str) -> Column:

@@ -13,14 +13,22 @@ from pyspark.sql import functions as F
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
+# Epoch seconds of the first and last second of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def calendar_seconds(seconds: Column | str) -> Column:
+    """Epoch seconds within the years 1 to 9999; NULL for others."""
+    return F.when(_col(seconds).between(FIRST_SECOND, LAST_SECOND), _col(seconds))
+
+
 def epoch_to_utc_ntz(seconds: Column | str) -> Column:
-    """Epoch seconds as a zone-less UTC wall-clock timestamp."""
-    return F.timestamp_add("SECOND", _col(seconds), F.expr(_EPOCH_NTZ))
+    """Epoch seconds as a zone-less UTC wall-clock timestamp, NULL outside the years 1 to 9999."""
+    return F.timestamp_add("SECOND", calendar_seconds(seconds), F.expr(_EPOCH_NTZ))
 
 
 def epoch_to_utc_text(seconds: Column | str) -> Column:

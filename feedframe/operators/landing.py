@@ -15,9 +15,9 @@ OBSERVATION_LAYOUTS = {
     "celsius_long": "location,temperature_celsius,weather_condition,timestamp",
 }
 
-# A CSV record: quoted fields (which may hold line breaks) or plain text,
-# up to an unquoted line end.  Blank lines hold no record.
-CSV_RECORD = r'(?:"(?:[^"]|"")*"|[^"\r\n])+'
+# Quoted text, which may hold line breaks, up to its closing quote or the end of
+# a file that was cut off.  A doubled quote reads as two quoted texts in a row.
+QUOTED = r'"[^"]*("|\z)'
 
 
 def in_glob(path: Column, suffix: str = ".csv") -> Column:
@@ -88,6 +88,7 @@ def header_layout(content: Column, layouts: Mapping[str, str] = OBSERVATION_LAYO
 
 
 def record_count(content: Column) -> Column:
-    """Records after the header: non-blank lines that start a record."""
-    n = F.regexp_count(F.regexp_replace(content, r"^\x{FEFF}", ""), F.lit(CSV_RECORD))
-    return F.greatest(F.coalesce(n, F.lit(0)) - 1, F.lit(0)).cast("bigint")
+    """Records after the header, the file's first line: non-blank lines that start a record."""
+    plain = F.regexp_replace(F.regexp_replace(content, r"^\x{FEFF}", ""), QUOTED, "q")
+    headed = plain.rlike(r"^[^\r\n]").cast("int")
+    return (F.coalesce(F.regexp_count(plain, F.lit(r"[^\r\n]+")), F.lit(0)) - headed).cast("bigint")

@@ -2,7 +2,8 @@
 
 The pipeline is ``status = 200`` -> drop empty bodies -> decode once ->
 validate -> project four columns.  A reply becomes an observation when its
-body is a JSON object whose ``main.temp`` is a number, ``dt`` an integer and
+body is a JSON object whose ``main.temp`` is a number, ``dt`` an integer within
+the years 1 to 9999 and
 ``weather`` a non-empty array.  Everything else on a 200 reply is sent to a
 quarantine with the first reason that applies.  The whole plan is narrow
 (no exchange) until the final dedup of copies, which shuffles only the small
@@ -25,7 +26,7 @@ from feedframe.functions.payload import (
     kelvin_to_celsius,
     nested_field,
 )
-from feedframe.functions.time import epoch_to_utc_text
+from feedframe.functions.time import calendar_seconds, epoch_to_utc_text
 from feedframe.operators.responses import ok_responses
 
 OBSERVATION_COLUMNS = ("location", "temperature_c", "weather_condition", "timestamp")
@@ -62,7 +63,7 @@ def decode_payloads(
         is_json_object("body", v).alias("parsed"),
         nested_field(v, "$.name", "string").alias("name"),
         nested_field(v, "$.main.temp", "number").alias("temp"),
-        nested_field(v, "$.dt", "integer").alias("dt"),
+        calendar_seconds(nested_field(v, "$.dt", "integer")).alias("dt"),
         json_array_size(v, "$.weather").alias("n_conditions"),
         first_condition(v).alias("condition"),
         *[nested_field(v, path, kind).alias(name) for name, (path, kind) in (extra or {}).items()],

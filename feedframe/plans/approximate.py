@@ -8,11 +8,12 @@ and a seeded hash for sampling that does not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedframe.functions.time import epoch_to_utc_date, timestamp_utc_date
 from feedframe.plans.observation_stats import normalized_condition, station_countries, usable_observations
+from feedframe.session import checkpointed
 from feedframe.tables import read_table
 
 
@@ -67,28 +68,16 @@ def reply_latency_daily(spark: SparkSession, tables_dir: str, accuracy: int = 10
     )
 
 
-def approx_frequent_conditions(
-    spark: SparkSession, tables_dir: str, min_share: float = 0.05, buckets: int = 1 << 16
-) -> DataFrame:
-    """Conditions holding at least ``min_share`` of observations, with estimated counts.
+def approx_frequent_conditions(spark: SparkSession, tables_dir: str, min_share: float = 0.05) -> DataFrame:
+    """Conditions holding at least ``min_share`` of observations, with their counts.
 
-    Counts are kept per hash bucket of the condition text (a one-row
-    count-min sketch of ``buckets`` cells, merged by partial aggregation),
-    so the shuffled state is bounded by ``buckets`` whatever the number of
-    distinct texts.  A bucket count can only overstate a condition's count;
-    with far fewer distinct conditions than buckets the overstatement is
-    rare and small.  Each heavy bucket reports the condition text it holds.
+    Texts are counted exactly: each task sends one small row for every text it has
+    met, so rare texts never blur the counts of common ones.
     """
     o = usable_observations(spark, tables_dir).select(normalized_condition().alias("condition"))
-    bucket = F.pmod(F.xxhash64("condition"), F.lit(buckets))
-    cells = o.groupBy(bucket.alias("b")).agg(
-        F.count(F.lit(1)).alias("est_count"), F.min("condition").alias("condition")
-    )
-    # The cell table has at most ``buckets`` rows, so one window over it is cheap.
-    total = F.sum("est_count").over(Window.partitionBy())
-    return cells.withColumn("total", total).where(F.col("est_count") >= F.lit(min_share) * F.col("total")).select(
-        "condition", F.col("est_count").cast("bigint")
-    )
+    counts = checkpointed(o.groupBy("condition").agg(F.count(F.lit(1)).alias("est_count")))
+    total = counts.agg(F.sum("est_count")).first()[0] or 0
+    return counts.where(F.col("est_count") >= F.lit(min_share) * F.lit(total))
 
 
 def sample_replies(replies: DataFrame, rate: float, seed: int) -> DataFrame:

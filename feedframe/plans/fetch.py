@@ -32,11 +32,10 @@ def weather_fetch_store(
     """The daily job: fetch every request, store the replies, flatten them and
     publish the observation snapshot.  Returns the observations."""
     out_dir = out_dir or run_folder(spark, "weather_fetch_store")
-    with_url = requests.select("request_id", "station_id", url_expr(endpoint, F.col("lat"), F.col("lon")).alias("url"))
+    with_url = requests.select("request_id", "run_id", "station_id", url_expr(endpoint, F.col("lat"), F.col("lon")).alias("url"))
     replies = fetch_and_store(with_url, transport, f"{out_dir}/replies", partitions=partitions)
-    stations = requests.select("request_id", "station_id")
-    replies = replies.join(stations, "request_id").withColumn("response_id", F.col("request_id"))
-    observations = obs.weather_etl(replies, keep=("response_id", "request_id", "station_id"))
+    # Each request has one reply, so there are no copies to drop.
+    observations = obs.weather_etl(replies, keep=("request_id", "run_id", "station_id"))
     csv_snapshot_write(
         observations.select("location", "temperature_c", "weather_condition", "timestamp"),
         f"{out_dir}/snapshot",

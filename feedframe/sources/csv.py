@@ -143,11 +143,10 @@ def parse_typed(col: Column | str, spark_type: str) -> tuple[Column, Column]:
     """(typed value, bad flag): tokens give NULL; other unparsable text gives NULL and bad=True."""
     text = missing_to_null(col)
     if spark_type == "date":
-        value = F.try_to_date(text, "yyyy-MM-dd") if hasattr(F, "try_to_date") else F.expr(
-            "try_to_date(text)"
-        )
+        value = F.try_to_date(text, "yyyy-MM-dd")
     else:
-        value = text.try_cast(spark_type)
+        # A cast alone would take Java's suffixed numbers, such as 12d.
+        value = F.when(~text.rlike(r"[0-9.][dDfF]\s*$"), text.try_cast(spark_type))
     return value, text.isNotNull() & value.isNull()
 
 

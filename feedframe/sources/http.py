@@ -2,8 +2,9 @@
 
 Concurrency is bounded by the number of partitions (one client per task,
 requests sent one after another inside a task), and each request has a
-timeout.  The ``transport`` is a picklable callable ``(url, timeout) ->
-(status, body)``; it adds any credential itself, so credentials never
+timeout.  The ``transport`` is a picklable callable ``(url, timeout, attempt)
+-> (status, body)``, with attempts counted from 1 for each request; it adds any
+credential itself, so credentials never
 appear in a column, a plan or an error text.  A transport error becomes a
 row with NULL status and the error text, after ``retries`` further tries.
 
@@ -16,16 +17,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-Transport = Callable[[str, float], tuple[int, str]]
+Transport = Callable[[str, float, int], tuple[int, str | None]]
 
-FETCH_SCHEMA = "request_id BIGINT, url STRING, status INT, body STRING, error STRING"
+REPLY_SCHEMA = "tries INT, status INT, body STRING, error STRING"
 
 
 def urllib_transport(credential_param: str | None = None, credential: str | None = None) -> Transport:
     """A transport built on the standard library; the credential is appended here."""
 
-    def send(url: str, timeout: float) -> tuple[int, str]:
+    def send(url: str, timeout: float, attempt: int) -> tuple[int, str]:
         import urllib.error
         import urllib.request
 
@@ -49,46 +51,34 @@ def http_fetch(
     partitions: int = 8,
     retries: int = 1,
 ) -> DataFrame:
-    """One response row per request row: request_id, url, status, body, error."""
+    """The columns of ``requests`` with ``tries``, ``status``, ``body`` and ``error`` of each.
+
+    ``partitions`` is the most requests in flight at once, so it follows from what the
+    endpoint can bear, not from the size of the table.  A request without a URL is not
+    sent and has 0 tries.
+    """
     import pandas as pd
 
+    def get(url: str | None) -> tuple[int, int | None, str | None, str | None]:
+        if url is None:
+            return 0, None, None, "no url"
+        for attempt in range(1, retries + 2):
+            try:
+                status, body = transport(url, timeout, attempt)
+                return attempt, int(status), body, None
+            except Exception as exc:
+                # Report the failure kind, not its text, which may echo the URL with a key.
+                error = type(exc).__name__
+        return retries + 1, None, None, error
+
     def fetch(batches):
         for pdf in batches:
-            status, body, error = [], [], []
-            for url in pdf[url_col]:
-                result = None
-                if url is None:
-                    status.append(None)
-                    body.append(None)
-                    error.append("no url")
-                    continue
-                last_error = None
-                for _ in range(retries + 1):
-                    try:
-                        result = transport(url, timeout)
-                        break
-                    except Exception as exc:
-                        # Report the failure kind, not its text, which may echo the URL with a key.
-                        last_error = type(exc).__name__
-                if result is None:
-                    status.append(None)
-                    body.append(None)
-                    error.append(last_error)
-                else:
-                    status.append(int(result[0]))
-                    body.append(result[1])
-                    error.append(None)
-            yield pd.DataFrame(
-                {
-                    "request_id": pdf["request_id"].to_numpy(),
-                    "url": pdf[url_col],
-                    "status": pd.Series(status, dtype="Int32"),
-                    "body": pd.Series(body, dtype="object"),
-                    "error": pd.Series(error, dtype="object"),
-                }
-            )
-
-    return requests.select("request_id", url_col).repartition(partitions).mapInPandas(fetch, FETCH_SCHEMA)
+            replies = list(zip(*map(get, pdf[url_col]))) or [()] * 4
+            kinds = {"tries": "Int32", "status": "Int32", "body": "object", "error": "object"}
+            yield pdf.assign(**{c: pd.Series(v, pdf.index, k) for (c, k), v in zip(kinds.items(), replies)})
+
+    schema = StructType([*requests.schema.fields, *StructType.fromDDL(REPLY_SCHEMA).fields])
+    return requests.repartition(partitions).mapInPandas(fetch, schema)
 
 
 def fetch_and_store(requests: DataFrame, transport: Transport, path: str, **options) -> DataFrame:

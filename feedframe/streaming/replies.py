@@ -80,7 +80,7 @@ def current_conditions_stream(spark: SparkSession, source: str, sink: str, check
     batch folder; ``read_latest_rows`` gives the current table.
     """
     o = obs.weather_etl(
-        reply_stream(spark, source), keep=("response_id", "station_id", "received_at"), with_dt=True
+        reply_stream(spark, source), keep=("response_id", "station_id", "received_at"), with_dt=True, dedup=False
     )
     latest = o.groupBy("station_id").agg(
         F.max(F.struct("dt", "received_at", "response_id", "location", "temperature_c", "weather_condition")).alias("m")

@@ -13,7 +13,7 @@ def _transport():
     # Replies made up for the test: odd request ids fail once, id 4 always fails.
     calls = {}
 
-    def send(url, timeout):
+    def send(url, timeout, attempt):
         rid = int(url.split("rid=")[1])
         calls[rid] = calls.get(rid, 0) + 1
         if rid == 4:
