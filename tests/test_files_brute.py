@@ -90,7 +90,7 @@ def test_dataset_profile(spark, landing_files):
     want = set()
     for name, columns in landing.DATASETS.items():
         rows = [rec for _, _, rec in _dataset_rows(files, name, len(columns))]
-        if not rows:
+        if not any(f"/landing/{name}/" in path for path in files):
             continue
         for j, c in enumerate(columns):
             vals = [r[j] for r in rows if r[j] is not None and r[j] not in MISSING]
