@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.llm.texts import pieces, read, with_text_result
+from feedframe.llm.texts import pieces, read, use_small_batches, with_text_result
 from feedframe.llm.words import ALPHANUMERIC, run_hashes, words_of
 
 WINDOW = 13
@@ -125,6 +125,7 @@ def _word_counts(df: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
         seen = np.flatnonzero(total[:-1])
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["word", "n"])
 
+    use_small_batches(df.sparkSession)
     counts = np.zeros(len(vocabulary), dtype=np.int64)
     if len(vocabulary):
         for word, n in df.mapInArrow(count, "word long, n long").groupBy("word").sum("n").collect():

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.llm.texts import pieces, read, staged
+from feedframe.llm.texts import pieces, read, staged, use_small_batches
 from feedframe.llm.words import WRITTEN, Words, run_hashes, runs_within, signed, words_of
 
 WINDOW = 20
@@ -252,6 +252,7 @@ def without_repeated_passages(
         F.xxhash64(id_column, text_column).alias("row_key"),
     ).withColumn("home", F.pmod("row_key", F.lit(buckets)))
 
+    use_small_batches(df.sparkSession)
     halves = texts.select("home", "text").mapInArrow(
         lambda batches: _first_level(batches, window, buckets), _PACKED
     )

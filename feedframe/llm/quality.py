@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.llm.texts import pieces, read, with_text_result
+from feedframe.llm.texts import pieces, read, use_small_batches, with_text_result
 from feedframe.llm.words import LOWERED, text_bytes, words_of
 
 WORD_BUCKETS = 1 << 15
@@ -185,6 +185,7 @@ def train_quality_model(
         model = fit(_joined(found), np.concatenate(labels))
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
+    use_small_batches(labelled.sparkSession)
     # One task learns from the bounded sample, so the driver only handles the model.
     found = sample.coalesce(1).mapInArrow(learn, "model binary").first()
     return pickle.loads(found.model) if found else fit(features_of(pa.array([], pa.string())), np.zeros(0))

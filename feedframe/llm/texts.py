@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from feedframe.session import run_folder
 
 PIECE_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,6 +37,15 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session send rows to Python in Arrow batches of about ``BATCH_BYTES``.
+
+    By default 10,000 texts go at once, which takes several times their size in memory
+    for each task.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Slices of a batch whose texts hold about ``PIECE_BYTES`` bytes (one row at least)."""
     texts = batch.column(column).cast(pa.large_string())
@@ -63,6 +73,7 @@ def map_texts(
             for piece in pieces(batch, column):
                 yield work(piece)
 
+    use_small_batches(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
@@ -88,6 +99,7 @@ def with_text_result(
                     [*piece.columns, work(piece.column(at))], [*piece.schema.names, "result"]
                 )
 
+    use_small_batches(df.sparkSession)
     done = plain.mapInArrow(run, StructType([*plain.schema.fields, StructField("result", _type(kind))]))
     back = [F.col(f"c{i}").alias(c) for i, c in enumerate(kept) if c != name]
     return done.select(*back, F.col("result").alias(name))
