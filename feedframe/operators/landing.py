@@ -59,11 +59,15 @@ def first_content(deliveries: DataFrame) -> DataFrame:
 
 
 def rewrites(deliveries: DataFrame) -> DataFrame:
-    """Every delivery of a path after its first one, and whether its text changed."""
+    """Every delivery of a path after its first one, and whether its text changed.
+
+    Texts are compared by their SHA-256, so only digests are shuffled.
+    """
+    deliveries = deliveries.select("file_id", "path", "modified_at", F.sha2("content", 256).alias("content"))
     first = first_content(deliveries).select(
         "path", F.col("file_id").alias("first_file_id"), F.col("content").alias("first_content")
     )
-    j = deliveries.select("file_id", "path", "modified_at", "content").join(first, "path")
+    j = deliveries.join(first, "path")
     return j.where(F.col("file_id") != F.col("first_file_id")).select(
         "file_id",
         "path",

@@ -8,11 +8,13 @@ that need one row per reply dedup as late and as narrow as they can.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedframe.functions.payload import is_empty_body
+from feedframe.session import stored
 
 
 def ok_responses(replies: DataFrame) -> DataFrame:
@@ -43,5 +45,14 @@ def nonempty_payloads(replies: DataFrame, body: str = "body") -> DataFrame:
 
 
 def dedup_replies(replies: DataFrame, key: Sequence[str] = ("response_id",)) -> DataFrame:
-    """One row per reply; copies are identical, so any one of them is kept."""
-    return replies.dropDuplicates(list(key))
+    """One row per reply; copies are identical, so any one of them is kept.
+
+    Keys that occur more than once are found from the key columns alone.  Only the
+    replies with such a key, or with a null in it, are shuffled with their bodies.
+    """
+    key = list(key)
+    repeated = stored(replies.groupBy(key).count().where("count > 1").select(key), "dedup_replies")
+    has_null = reduce(Column.__or__, (F.col(k).isNull() for k in key))
+    copies = replies.join(repeated, key, "left_semi").union(replies.where(has_null))
+    once = replies.where(~has_null).join(repeated, key, "left_anti")
+    return once.select(replies.columns).union(copies.select(replies.columns).dropDuplicates(key))

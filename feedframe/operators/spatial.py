@@ -2,18 +2,22 @@
 
 Neighbour and nearest-point search use a grid on the unit sphere in 3-D:
 two points within an arc of ``d`` km are within a chord of ``d / R`` and so
-lie in the same or adjacent cubes of that side.  Each point looks up the 27
-cubes around it, so only nearby pairs are ever formed, with no special case
-at the poles or the date line.
+lie in the same or adjacent cubes of that side.  Only points of cubes near each
+other ever meet, with no special case at the poles or the date line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from functools import reduce
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedframe.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
-from feedframe.session import checkpointed
+from feedframe.operators.graphs import components
+from feedframe.session import stored
 
 
 def _cells(df: DataFrame, side: float, lat: str, lon: str) -> DataFrame:
@@ -26,51 +30,73 @@ def _cells(df: DataFrame, side: float, lat: str, lon: str) -> DataFrame:
     )
 
 
-def neighbour_pairs(points: DataFrame, radius_km: float, key: str = "station_id") -> DataFrame:
-    """Pairs (a, b) with a < b whose great-circle distance is at most ``radius_km``."""
-    side = radius_km / EARTH_RADIUS_KM
-    base = _cells(points.select(key, "lat", "lon"), side, "lat", "lon")
-    offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
-    probes = base.select(
-        F.col(key).alias("a"),
-        F.col("lat").alias("a_lat"),
-        F.col("lon").alias("a_lon"),
-        "_cx",
-        "_cy",
-        "_cz",
-    )
-    for axis in ("_cx", "_cy", "_cz"):
-        probes = probes.select("*", F.explode(offsets).alias("_d")).withColumn(axis, F.col(axis) + F.col("_d")).drop("_d")
-    targets = base.select(F.col(key).alias("b"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), "_cx", "_cy", "_cz")
-    pairs = probes.join(targets, ["_cx", "_cy", "_cz"]).where(F.col("a") < F.col("b"))
-    dist = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon"))
-    return pairs.where(dist <= F.lit(radius_km)).select("a", "b")
+def _centre_km(lat: str, lon: str, cell: str, side: float) -> Column:
+    """Straight-line distance from a point to the centre of a cube, in units of the radius."""
+    ends = zip(unit_vector(F.col(lat), F.col(lon)), ("x", "y", "z"))
+    return F.sqrt(sum(F.pow(p - (F.col(f"{cell}.{axis}") + 0.5) * side, 2) for p, axis in ends))
+
 
+def proximity_groups(points: DataFrame, radius_km: float, key: str = "station_id") -> DataFrame:
+    """Least key that chains of neighbours within ``radius_km`` lead to from every point.
 
-def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Label each vertex (``id``) with the least id of its connected component.
+    ``points`` has the long column ``key`` (one row each) and ``lat`` and ``lon`` in
+    degrees.  Returns ``key`` and ``group_id``; a point without neighbours or
+    coordinates is its own group.
 
-    Min-label propagation over an undirected edge list (``a``, ``b``): each
-    round every vertex takes the least label among itself and its
-    neighbours, until no label changes.  Rounds are bounded by the graph's
-    diameter; the labels are checkpointed each round to cut lineage.
+    The points are put in cubes so small that all points of one cube are neighbours,
+    so a crowded place costs one link per point, not one per pair.  Two cubes near
+    each other are first compared by one point each, the nearest to the other cube.
+    Only for cubes still in different groups after that are all of their points compared.
     """
-    # The edge list is computed once and reused by every round.
-    und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    und = checkpointed(und) if checkpoint else und.cache()
-    labels = vertices.select("id", F.col("id").alias("label"))
-    while True:
-        offered = und.join(labels.withColumnRenamed("id", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("offer")
-        )
-        new = labels.join(offered.withColumnRenamed("a", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_changed")
-        )
-        new = checkpointed(new) if checkpoint else new.cache()
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            return labels
+    chord = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
+    side = chord / math.sqrt(3) * (1 - 1e-9)
+    placed = stored(
+        _cells(points.select(F.col(key).alias("id"), "lat", "lon").where("lat IS NOT NULL AND lon IS NOT NULL"), side, "lat", "lon")
+        .select("id", "lat", "lon", F.struct(F.col("_cx").alias("x"), F.col("_cy").alias("y"), F.col("_cz").alias("z")).alias("cell")),
+        "proximity_groups",
+    )
+    cells = stored(placed.groupBy("cell").agg(F.min("id").alias("head")), "proximity_groups")
+    within = placed.join(cells, "cell").select(F.col("id").alias("a"), F.col("head").alias("b"))
+
+    # Points within the radius lie at most two cubes apart along each axis.
+    around = [F.struct(*(F.lit(o).cast("long").alias(n) for o, n in zip(step, "xyz"))) for step in product(range(-2, 3), repeat=3) if any(step)]
+    moved = F.struct(*((F.col(f"cell.{n}") + F.col(f"step.{n}")).alias(n) for n in "xyz"))
+    near = stored(
+        cells.select("cell", F.explode(F.array(*around)).alias("step"))
+        .select("cell", moved.alias("other"))
+        .join(cells.select(F.col("cell").alias("other")), "other")
+        .select("cell", "other"),
+        "proximity_groups",
+    )
+    facing = (
+        placed.join(near, "cell")
+        .groupBy("cell", "other")
+        .agg(F.min(F.struct(_centre_km("lat", "lon", "other", side), "id", "lat", "lon")).alias("p"))
+        .select("cell", "other", "p.id", "p.lat", "p.lon")
+    )
+    first = _close(facing.toDF("cell", "other", "a", "a_lat", "a_lon"), facing.toDF("other", "cell", "b", "b_lat", "b_lon"), ["cell", "other"], radius_km)
+    edges = stored(within.union(first), "proximity_groups")
+
+    roots = components(edges)
+    grouped = cells.join(roots, F.col("head") == F.col("node"), "left").select("cell", F.coalesce("root", "head").alias("root"))
+    apart = (
+        near.where("cell < other")
+        .join(grouped.toDF("cell", "root"), "cell")
+        .join(grouped.toDF("other", "other_root"), "other")
+        .where("root <> other_root")
+        .select("cell", "other")
+    )
+    left = placed.select("cell", F.col("id").alias("a"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"))
+    right = placed.select(F.col("cell").alias("other"), F.col("id").alias("b"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"))
+    rest = _close(apart.join(left, "cell"), right, ["other"], radius_km)
+    final = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(rest))
+    return points.select(key).join(final, F.col(key) == F.col("node"), "left").select(key, F.coalesce("root", key).alias("group_id"))
+
+
+def _close(left: DataFrame, right: DataFrame, on: list[str], radius_km: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of joined points within ``radius_km``."""
+    distance = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon"))
+    return left.join(right, on).where(distance <= F.lit(radius_km)).select("a", "b")
 
 
 # Search radii in km, widened eightfold per round; at the last one a cube is
@@ -103,7 +129,6 @@ def nearest_reference_points(
     points: DataFrame,
     reference: DataFrame,
     carry: tuple[str, ...] = (),
-    broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Nearest reference point (least distance, then least id) for every point.
 
@@ -116,32 +141,20 @@ def nearest_reference_points(
     any reference point outside them is more than ``r`` km away, so a best
     distance of at most ``r`` is final, ties included.  Coordinates not
     settled go on to the next, wider round; only places far from every
-    reference point get there.  The settled coordinates are joined back to
-    the points: shipped to every task when their count is within
-    ``broadcast_rows``, otherwise by a shuffle join, where adaptive execution
-    splits a hot coordinate.
+    reference point get there.  The settled coordinates are written out and
+    joined back to the points as the planner sees fit for their size.
     """
-    spark = points.sparkSession
     ref = reference.select("ref_id", "lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    # Per-coordinate tables are small and read twice, so they are cached; a
-    # lost block is recomputed from a lineage of at most a few rounds.
-    pending = points.select("lat", "lon").where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct().cache()
-    settled = None
-    for i, radius_km in enumerate(NEAREST_SEARCH_KM):
-        last = i == len(NEAREST_SEARCH_KM) - 1
+    pending = stored(points.select("lat", "lon").where("lat IS NOT NULL AND lon IS NOT NULL").distinct(), "nearest")
+    settled = []
+    for radius_km in NEAREST_SEARCH_KM:
         best = _nearest_within(pending, ref, radius_km)
-        if not last:
+        if radius_km != NEAREST_SEARCH_KM[-1]:
             best = best.where(F.col("distance_km") <= F.lit(radius_km * (1 - 1e-9)))
-        best = best.cache()
-        settled = best if settled is None else settled.unionByName(best)
-        if last:
-            break
-        pending = pending.join(best, ["lat", "lon"], "left_anti").cache()
-        if pending.limit(1).count() == 0:
+        settled.append(stored(best, "nearest"))
+        pending = stored(pending.join(settled[-1], ["lat", "lon"], "left_anti"), "nearest")
+        if pending.isEmpty():
             break
-    settled = checkpointed(settled) if settled is not None else spark.createDataFrame(
-        [], "lat DOUBLE, lon DOUBLE, nearest_id BIGINT, distance_km DOUBLE"
-    )
-    lookup = F.broadcast(settled) if settled.count() <= broadcast_rows else settled
+    lookup = reduce(DataFrame.unionByName, settled)
     out = points.select("point_id", *carry, "lat", "lon").join(lookup, ["lat", "lon"], "left")
     return out.select("point_id", *carry, "nearest_id", "distance_km")

@@ -62,10 +62,10 @@ def write_day_partitions(replies: DataFrame, table: str) -> None:
         "weather_condition",
         "timestamp",
     )
-    # No shuffle by day: a day can be a large share of the data, so every task
-    # writes its own file per day it holds (the writer groups rows by day).
+    # Rows of a day are brought together, so a day gets few files; one with a large
+    # share of the data is split by size.
     (
-        observations.write.mode("overwrite")
+        observations.hint("rebalance", F.col("day")).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(table)
@@ -118,7 +118,7 @@ def station_current_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     replies = read_table(spark, tables_dir, "api_responses")
     staged = replies.select("*", timestamp_utc_date("received_at").alias("day"))
     cand = obs.weather_etl(staged, keep=("response_id", "station_id", "received_at", "day"), with_dt=True)
-    cand.write.mode("overwrite").partitionBy("day").parquet(f"{folder}/batches")
+    cand.hint("rebalance", F.col("day")).write.mode("overwrite").partitionBy("day").parquet(f"{folder}/batches")
     batches = spark.read.parquet(f"{folder}/batches")
     # The distinct days are a calendar list, bounded by the period covered.
     days = [r["day"] for r in batches.select("day").distinct().orderBy("day").collect()]

@@ -5,19 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.operators.spatial import connected_components, nearest_reference_points, neighbour_pairs
+from feedframe.operators.spatial import nearest_reference_points, proximity_groups
 from feedframe.tables import read_table
 
 
 def station_proximity_groups(spark: SparkSession, tables_dir: str, radius_km: float = 25.0) -> DataFrame:
     """Stations grouped by chains of neighbours within ``radius_km``."""
     stations = read_table(spark, tables_dir, "stations").select("station_id", "lat", "lon")
-    pairs = neighbour_pairs(stations, radius_km)
-    labels = connected_components(spark, stations.select(F.col("station_id").alias("id")), pairs)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("id").alias("station_id"), F.col("label").alias("group_id"), "group_size"
-    )
+    groups = proximity_groups(stations, radius_km)
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select("station_id", "group_id", "group_size")
 
 
 def nearest_station_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:

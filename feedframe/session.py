@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,7 +42,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/feedframe/{job}/{uuid.uuid4().hex}"
 
 
-def checkpointed(df):
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh folder for ``job`` and read it back.
+
+    Later steps start from the written table, so they neither repeat the work nor
+    depend on executors that may be lost, and the planner knows the table's size.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
     """``df.checkpoint()`` after making sure the session has a checkpoint directory."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()

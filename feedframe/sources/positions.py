@@ -8,14 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedframe.session import checkpointed
+from feedframe.session import checkpointed, stored
 
-# Splits whose offsets are broadcast to the rows; one row per split of about
-# 128 MB, so a million covers 100+ TB of input and stays near 100 MB.
-BROADCAST_SPLITS = 1_000_000
 
-
-def number_in_file(staged: DataFrame, number: str, columns: Sequence[str]) -> DataFrame:
+def number_in_file(
+    staged: DataFrame, number: str, columns: Sequence[str], total: str | None = None
+) -> DataFrame:
     """1-based position of each row within its file, without sorting the rows.
 
     ``staged`` holds ``path``, ``_blk`` (start offset of the file split the
@@ -24,9 +22,9 @@ def number_in_file(staged: DataFrame, number: str, columns: Sequence[str]) -> Da
     numbers them consecutively, so a row's place in its split is ``_pos``
     minus the split's smallest ``_pos``; the rows of the file's earlier
     splits come before it.  Only one row per split is aggregated and
-    windowed; that table is checkpointed and counted, and broadcast to the
-    rows when it holds at most ``BROADCAST_SPLITS`` rows (otherwise the rows
-    meet it in a shuffle join whose keys are single splits).
+    windowed; that table is written out, so the planner knows its size when it
+    joins it to the rows.  The column ``total``, if any, is returned as its sum
+    over the file.
 
     ``staged`` is checkpointed first, so the split table and the rows come
     from one read of the files: a second, separately planned scan could cut
@@ -36,15 +34,24 @@ def number_in_file(staged: DataFrame, number: str, columns: Sequence[str]) -> Da
     """
     staged = checkpointed(staged)
     splits = staged.groupBy("path", "_blk").agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+        F.min("_pos").alias("_first"),
+        F.count(F.lit(1)).alias("_n"),
+        *([F.sum(total).alias("_sum")] if total else []),
     )
-    earlier = Window.partitionBy("path").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    splits = checkpointed(
+    file = Window.partitionBy("path")
+    earlier = file.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    splits = stored(
         splits.select(
-            "path", "_blk", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-        )
+            "path",
+            "_blk",
+            "_first",
+            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+            *([F.sum("_sum").over(file).alias(total)] if total else []),
+        ),
+        "number_in_file",
     )
-    if splits.count() <= BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
     place = F.col("_pos") - F.col("_first") + F.col("_before") + 1
-    return staged.join(splits, ["path", "_blk"]).select("path", place.cast("bigint").alias(number), *columns)
+    rows = staged.drop(total) if total else staged
+    return rows.join(splits, ["path", "_blk"]).select(
+        "path", place.cast("bigint").alias(number), *columns, *([total] if total else [])
+    )

@@ -7,9 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedframe.functions.text import text_lines
 from feedframe.sources.csv import _paths, _relative_path
 from feedframe.sources.positions import number_in_file
 
+BYTE_ORDER_MARK = "\ufeff"
+#: Names of files whose size says nothing about the length of their text.
+COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+
 
 def text_scan(
     spark: SparkSession,
@@ -25,7 +30,9 @@ def text_scan(
     file gives no row.  Spark's line reader splits large files into pieces
     that load in parallel (a line belongs to the piece it starts in), so no
     file has to fit in one task; line numbers come from each piece's offset
-    within its file (see ``number_in_file``).
+    within its file (see ``number_in_file``).  A byte-order mark stays at the
+    start of the first line, except in compressed files; a file of nothing but
+    the mark gives no row.
 
     ``per_line`` = (name, function of the line) returns that value in place
     of the text, e.g. a word count; only it is staged for the numbering.
@@ -42,10 +49,32 @@ def text_scan(
         whole = reader.text(_paths(paths), wholetext=True)
         return whole.select(_relative_path(root).alias("path"), "value")
     name, expr = per_line if per_line else ("value", lambda c: c)
-    staged = reader.text(_paths(paths)).select(
-        _relative_path(root).alias("path"),
-        F.col("_metadata.file_block_start").alias("_blk"),
-        F.monotonically_increasing_id().alias("_pos"),
-        expr(F.col("value")).alias(name),
+    line = F.col("line")
+    # What the first line gives with a mark before it; any line of a file's first split may be it.
+    marked = F.when(F.col("_blk") == 0, expr(F.concat(F.lit(BYTE_ORDER_MARK), line))) if per_line else F.lit(None)
+    lines = (
+        reader.text(_paths(paths), lineSep="\n")
+        .select(
+            _relative_path(root).alias("path"),
+            F.col("_metadata.file_block_start").alias("_blk"),
+            F.col("_metadata.file_size").alias("_size"),
+            (F.octet_length("value") + 1).alias("_bytes"),
+            F.posexplode(text_lines(F.concat("value", F.lit("\n")))).alias("_nth", "line"),
+        )
+        .select(
+            "path",
+            "_blk",
+            "_size",
+            F.monotonically_increasing_id().alias("_pos"),
+            F.when(F.col("_nth") == 0, F.col("_bytes")).otherwise(0).alias("_bytes"),
+            expr(line).alias(name),
+            marked.alias("_marked"),
+        )
     )
-    return number_in_file(staged, "line_no", [name])
+    numbered = number_in_file(lines, "line_no", [name, "_marked", "_size"], total="_bytes")
+    # The reader passes over a mark, so the file is three bytes longer than its lines
+    # (two, if the last line has no end but was counted with one).
+    has_mark = (F.col("_size") - F.col("_bytes")).isin(2, 3) & ~F.col("path").rlike(COMPRESSED)
+    with_mark = F.col("_marked") if per_line else F.concat(F.lit(BYTE_ORDER_MARK), F.col(name))
+    value = F.when(has_mark & (F.col("line_no") == 1), with_mark).otherwise(F.col(name))
+    return numbered.select("path", "line_no", value.alias(name))

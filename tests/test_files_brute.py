@@ -141,6 +141,10 @@ def test_text_lines_numbered_across_file_splits(spark):
         "/x/c.txt": "\n\n\nend",
         "/x/d.txt": "",
         "/x/e.txt": "one\u2028two  three\n" * 150 + "\r",
+        "/x/f.txt": "\ufeff one two\r\n" + "three\r\n" * 50,
+        "/x/g.txt": "\ufeff\nfour",
+        "/x/h.txt": "\ufefffive",
+        "/x/i.txt": "six \ufeff\n\ufeffseven",
     }
     root = _write_all(texts)
     want = {(p, i, line) for p, t in texts.items() for i, line in enumerate(_lines(t), start=1)}

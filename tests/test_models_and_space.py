@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
 from feedframe.functions.geo import EARTH_RADIUS_KM
-from feedframe.operators.spatial import connected_components, nearest_reference_points, neighbour_pairs
+from feedframe.operators.spatial import nearest_reference_points, proximity_groups
 from feedframe.plans import models
 
 
@@ -24,14 +25,49 @@ POINTS = {
 }
 
 
-def test_neighbours_and_groups_match_brute_force(spark):
-    df = spark.createDataFrame([(k, *v) for k, v in POINTS.items()], "station_id bigint, lat double, lon double")
-    got = {(r["a"], r["b"]) for r in neighbour_pairs(df, 25.0).collect()}
-    want = {(a, b) for a in POINTS for b in POINTS if a < b and _km(POINTS[a], POINTS[b]) <= 25.0}
-    assert got == want
-    labels = connected_components(spark, df.select(F.col("station_id").alias("id")), neighbour_pairs(df, 25.0))
-    lab = {r["id"]: r["label"] for r in labels.collect()}
-    assert lab[1] == lab[2] == lab[3] == 1 and lab[4] == lab[5] == 4 and lab[10] == 10
+def _groups(points: dict) -> dict:
+    """Least id reachable by steps of 25 km at most, by comparing all pairs."""
+    label = {}
+    for start in sorted(points):
+        todo = [start] if start not in label else []
+        while todo:
+            at = todo.pop()
+            label[at] = start
+            todo += [k for k in points if k not in label and k not in todo and _km(points[at], points[k]) <= 25.0]
+    return label
+
+
+def _found_groups(spark, points: dict) -> dict:
+    df = spark.createDataFrame([(k, *v) for k, v in points.items()], "station_id bigint, lat double, lon double")
+    rows = proximity_groups(df, 25.0).collect()
+    assert len(rows) == len(points)
+    return {r["station_id"]: r["group_id"] for r in rows}
+
+
+def test_proximity_groups_match_brute_force(spark):
+    got = _found_groups(spark, POINTS)
+    assert got == _groups(POINTS)
+    assert got[1] == got[2] == got[3] == 1 and got[4] == got[5] == 4 and got[10] == 10
+
+
+def test_proximity_groups_of_crowds_chains_and_scattered_places(spark):
+    # Made-up places: two crowds, a chain of 60 steps, and scattered places at a
+    # density where many gaps are close to 25 km.
+    rng = random.Random(5)
+    places = [(50 + rng.gauss(0, 0.05), 8 + rng.gauss(0, 0.05)) for _ in range(150)]
+    places += [(50.4 + rng.gauss(0, 0.03), 8 + rng.gauss(0, 0.03)) for _ in range(150)]
+    places += [(-20.0, 100 + 0.2 * i) for i in range(60)]
+    places += [(rng.uniform(0, 5), rng.uniform(178, 183) % 360 - 360 * (rng.random() < 0.5)) for _ in range(300)]
+    rng.shuffle(places)
+    points = dict(enumerate(places, start=1))
+    want = _groups(points)
+    assert 10 < len(set(want.values())) < 300
+    assert _found_groups(spark, points) == want
+
+
+def test_place_without_coordinates_is_its_own_group(spark):
+    df = spark.createDataFrame([(1, 0.0, 0.0), (2, None, 0.0), (3, 0.0, 0.1)], "station_id bigint, lat double, lon double")
+    assert {tuple(r) for r in proximity_groups(df, 25.0).collect()} == {(1, 1), (2, 2), (3, 1)}
 
 
 def test_nearest_matches_brute_force(spark):
