@@ -15,7 +15,8 @@ from feedframe.llm.mixing import mix_sources
 from feedframe.llm.near_duplicates import without_near_duplicates
 from feedframe.llm.quality import labelled_documents, train_quality_model, with_quality_score
 from feedframe.llm.sharding import shard_rows
-from feedframe.llm.texts import read, staged, text_size
+from feedframe.llm.texts import read, text_size
+from feedframe.session import stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -65,5 +66,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``tables_dir``."""
     docs = read(spark, tables_dir, "documents")
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, tables_dir), "corpus")
+        docs = stored(stage(spark, docs, tables_dir), "corpus")
     return docs

@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.llm.components import components
-from feedframe.llm.texts import read, staged
+from feedframe.llm.texts import read
+from feedframe.operators.graphs import components
+from feedframe.session import stored
 
 COSINE = 0.93
 MISSED = 1e-4
@@ -137,11 +138,11 @@ def similar_vectors(
     rows = df.select(
         F.col(id_column).alias("id"), F.col(label_column).alias("label"), F.col(vector_column).alias("embedding")
     ).withColumn("same", F.when(usable, F.xxhash64("label", "embedding")))
-    ids = staged(rows.select("id", "same"), "embeddings")
+    ids = stored(rows.select("id", "same"), "embeddings")
     groups = ids.where("same IS NOT NULL").distinct().groupBy("same").agg(
         F.count("*").alias("n"), F.min("id").alias("least_id")
     )
-    vectors = staged(
+    vectors = stored(
         rows.join(groups.select("same", "least_id"), "same")
         .where(F.col("id").eqNullSafe(F.col("least_id")))
         .dropDuplicates(["same"])
@@ -156,7 +157,7 @@ def similar_vectors(
     most = bits * (1 - agree) + 5 * math.sqrt(bits * agree * (1 - agree))
 
     sketches = vectors.mapInArrow(lambda b: _signed_bits(b, bits), "same long, space long, bits binary")
-    keyed = staged(
+    keyed = stored(
         sketches.mapInArrow(
             lambda b: _keys(b, bits, per_table, tables), "same long, bits binary, table int, key long"
         ),
@@ -178,7 +179,7 @@ def similar_vectors(
         .applyInArrow(lambda tile: _close_pairs(tile, bits, per_table, most), "a long, b long")
     )
     sides = vectors.select("same", "embedding")
-    links = staged(
+    links = stored(
         pairs.join(sides.toDF("a", "left"), "a")
         .join(sides.toDF("b", "right"), "b")
         .select("a", "b", "left", "right")

@@ -17,7 +17,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedframe.llm.texts import staged
+from feedframe.session import stored
 
 #: Usual notices by licence identifier.
 NOTICES = [
@@ -127,8 +127,8 @@ def file_licences(df: DataFrame, path_column: str = "path", text_column: str = "
         F.coalesce(F.regexp_extract(path, r"[^/]*$", 0).rlike(LICENCE_FILE), F.lit(False)).alias("decides"),
     )
     texts = df.select(F.xxhash64(path_column, text_column).alias("key"), F.col(text_column).alias("text"))
-    own = staged(notices_in(texts), "licences")
-    files = staged(files.join(own, "key", "left"), "licences")
+    own = stored(notices_in(texts), "licences")
+    files = stored(files.join(own, "key", "left"), "licences")
 
     licensed = files.where("decides AND licence IS NOT NULL").groupBy("folder").agg(
         F.min("licence").alias("from_above")

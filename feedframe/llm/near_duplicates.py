@@ -25,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedframe.llm.components import components
-from feedframe.llm.texts import map_texts, read, staged
+from feedframe.llm.texts import map_texts, read
 from feedframe.llm.words import LOWERED, mixed, run_hashes, signed, words_of
+from feedframe.operators.graphs import components
+from feedframe.session import stored
 
 NGRAM_WORDS = 5
 PERCENT = 75
@@ -162,7 +163,7 @@ def near_duplicates(
         F.xxhash64(id_column, text_column).alias("row_key"),
     )
     id_type = texts.schema["id"].dataType.simpleString()
-    sketches = staged(
+    sketches = stored(
         map_texts(
             texts,
             lambda piece: _sketch(piece, n, tiles),
@@ -175,23 +176,23 @@ def near_duplicates(
     # Tiles that at least two different sets share, each with a few leaders.
     members = sketches.where("size > 0").select(F.explode("tiles").alias("tile"), "set_id")
     # Written out, so that the planner can split a tile with very many sets in the join.
-    shared = staged(
+    shared = stored(
         members.groupBy("tile")
         .agg(*(F.min(F.col("set_id").bitwiseXOR(F.lit(s))).alias(f"s{i}") for i, s in enumerate(_SCRAMBLES)))
         .where(F.col("s0") != F.col("s3").bitwiseXOR(F.lit(-1)))
         .select("tile", F.array(*(F.col(f"s{i}").bitwiseXOR(F.lit(s)) for i, s in enumerate(_SCRAMBLES))).alias("leaders")),
         "near_duplicates",
     )
-    members = staged(members.join(shared, "tile").distinct(), "near_duplicates")
+    members = stored(members.join(shared, "tile").distinct(), "near_duplicates")
     met = members.select("set_id").distinct()
-    nodes = staged(
+    nodes = stored(
         sketches.join(met, "set_id", "left_semi").dropDuplicates(["set_id"]).select("set_id", "id", "row_key", "size", *_BITS),
         "near_duplicates",
     )
     grams = _gram_arrays(texts, nodes, n)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = staged(pairs, "near_duplicates")
+        pairs = stored(pairs, "near_duplicates")
         paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
         some = _mostly_in(grams, "set_id", paired, "set_id")
         both = pairs.join(some.toDF("a", "left"), "a").join(some.toDF("b", "right"), "b")
@@ -241,7 +242,7 @@ def _gram_arrays(texts: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
         )
 
     found = _mostly_in(texts, "row_key", nodes, "row_key").join(nodes.select("row_key", "set_id"), "row_key")
-    return staged(
+    return stored(
         map_texts(found.select("text", "set_id"), cut, "set_id long, grams binary"), "near_duplicates"
     )
 
@@ -253,14 +254,14 @@ def _pairs_across(members: DataFrame, nodes: DataFrame, roots: DataFrame, percen
     those of other components, never with each other.
     """
     band = F.floor(F.log(F.col("size")) / math.log(100 / percent))
-    placed = staged(
+    placed = stored(
         members.select("tile", "set_id")
         .join(roots, F.col("set_id") == F.col("node"), "left")
         .select("tile", "set_id", F.coalesce("root", "set_id").alias("root")),
         "near_duplicates",
     )
     counts = placed.groupBy("tile", "root").agg(F.count("*").alias("rows"))
-    main = staged(
+    main = stored(
         counts.groupBy("tile")
         .agg(F.count("*").alias("roots"), F.max(F.struct("rows", "root")).getField("root").alias("main"))
         .where("roots > 1")

@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.llm.texts import pieces, read, staged, use_small_batches
+from feedframe.llm.texts import pieces, read, use_small_batches
 from feedframe.llm.words import WRITTEN, Words, run_hashes, runs_within, signed, words_of
+from feedframe.session import stored
 
 WINDOW = 20
 #: Text bytes of a bucket, on average.
@@ -256,12 +257,12 @@ def without_repeated_passages(
     halves = texts.select("home", "text").mapInArrow(
         lambda batches: _first_level(batches, window, buckets), _PACKED
     )
-    told = staged(halves.groupBy("bucket").applyInArrow(_repeated_halves, _PACKED), "passages")
+    told = stored(halves.groupBy("bucket").applyInArrow(_repeated_halves, _PACKED), "passages")
     by_home = texts.groupBy("home")
     windows = by_home.cogroup(told.groupBy("bucket")).applyInArrow(
         lambda left, right: _second_level(left, right, window, buckets), _PACKED
     )
-    told = staged(windows.groupBy("bucket").applyInArrow(_later_windows, _PACKED), "passages")
+    told = stored(windows.groupBy("bucket").applyInArrow(_later_windows, _PACKED), "passages")
     kept = by_home.cogroup(told.groupBy("bucket")).applyInArrow(
         lambda left, right: _kept_texts(left, right, window),
         "id long, n_words long, n_removed long, kept string",

@@ -22,7 +22,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedframe.llm.texts import read, staged
+from feedframe.llm.texts import read
+from feedframe.session import stored
 
 #: Kinds of known secrets: the pattern, the group whose length counts, and the least length.
 KNOWN = {
@@ -182,7 +183,7 @@ def find_secrets(df: DataFrame, id_column: str = "doc_id", text_column: str = "t
             _doubt(r["match"]).alias("doubt"),
         ),
     )
-    found = staged(found.select("id", "known", judged.alias("runs")), "secrets")
+    found = stored(found.select("id", "known", judged.alias("runs")), "secrets")
     least = _thresholds(found.select(F.inline("runs")))
     random = F.filter(
         "runs",

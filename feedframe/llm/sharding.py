@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedframe.llm.texts import read, staged, text_size
+from feedframe.llm.texts import read, text_size
+from feedframe.session import stored
 
 SHARDS = 16
 #: Pieces that each shard is put together from, at least.
@@ -74,7 +75,7 @@ def shard_rows(
         F.xxhash64(*tie).alias("tie"),
         size.alias("size"),
     )
-    keys = staged(rows.select("key", "tie", "size"), "sharding")
+    keys = stored(rows.select("key", "tie", "size"), "sharding")
     total = keys.agg(F.sum("size")).first()[0] or 1
     ranges = max(shards * PIECES_PER_SHARD, math.ceil(total / PIECE_BYTES))
     splitters = _splitters(keys, ranges, total)

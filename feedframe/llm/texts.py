@@ -1,4 +1,4 @@
-"""Shared steps of the corpus operators: reading tables, staging results, Arrow maps."""
+"""Shared steps of the corpus operators: reading tables and mapping texts by Arrow."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from feedframe.session import run_folder
-
 PIECE_BYTES = 2 << 20
 BATCH_BYTES = 4 << 20
 
@@ -26,17 +24,6 @@ def text_size(column: str = "text") -> Column:
     return F.coalesce(F.octet_length(column), F.lit(0)).cast("long") + 1
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
-
-    Later steps start from the written table, so they neither repeat the work
-    nor depend on executors that may be lost.
-    """
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def use_small_batches(spark: SparkSession) -> None:
     """Let the session send rows to Python in Arrow batches of about ``BATCH_BYTES``.
 

@@ -15,7 +15,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.llm.texts import read, staged
+from feedframe.llm.texts import read
+from feedframe.session import stored
 
 #: Host, path and verdict of the curated rules.
 RULES = [
@@ -84,7 +85,7 @@ def mine_blocked_tokens(labelled: DataFrame) -> DataFrame:
         F.array_sort("antecedent").alias("rule"), "confidence", "support"
     )
     often = labelled.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    indexed = staged(
+    indexed = stored(
         sure.select("*", F.explode("rule").alias("token"))
         .join(often, "token")
         .groupBy("rule", "confidence", "support")
@@ -113,7 +114,7 @@ def filter_urls(
     kept = [c for c in df.columns if c != "filtered"]
     url = F.coalesce(F.col(url_column), F.lit(""))
     distinct = df.select(url.alias("url")).distinct()
-    known = staged(
+    known = stored(
         distinct.select(
             F.xxhash64("url").alias("key"),
             _rule_for(host_of(F.col("url")), path_of(F.col("url")), rules).getField("verdict").alias("verdict"),
