@@ -33,6 +33,8 @@ NOTICES = [
 ]
 #: Least cosine between a line and a notice.
 COSINE = 0.7
+#: Words in fewer than one of so many texts all count as equally rare.
+RARE = 1000
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
 _CUT = r"[^a-z0-9]+"
 
@@ -65,33 +67,51 @@ def _needed_words(notices: list[tuple[str, dict[str, float]]], cosine: float) ->
     return sorted(needed)
 
 
+def _frequent_words(texts: DataFrame, n: int) -> DataFrame:
+    """Words of more than one in ``RARE`` of ``n`` texts: ``word`` (its hash) and ``rarity``.
+
+    All other words have the rarity ``_rarest(n)``, so this table stays small however many
+    texts there are, and weights depend on the share of texts with a word alone.
+    """
+    return (
+        texts.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+        .groupBy(F.xxhash64("word").alias("word"))
+        .count()
+        .where((F.col("count") + 1) * RARE > n + 1)
+        .select("word", (F.log((n + 1) / (F.col("count") + 1)) + 1).alias("rarity"))
+    )
+
+
+def _rarest(n: int) -> float:
+    return math.log(min(n + 1, RARE)) + 1
+
+
 def notices_in(files: DataFrame, cosine: float = COSINE) -> DataFrame:
     """The best notice of each text of ``files`` (``key``, ``text``): ``key``, ``licence``, ``score``."""
+    spark = files.sparkSession
     vocabulary = sorted({w for _, n in NOTICES for w in re.split(_CUT, n.lower()) if w})
-    known = F.array(*(F.lit(w) for w in vocabulary))
-    counts = dict(
-        files.select(F.explode(F.array_intersect(_words(F.col("text")), known)).alias("word"))
-        .groupBy("word")
-        .count()
-        .collect()
-    )
-    unseen = math.log(1 + files.count()) + 1
-    rarity = {w: unseen - math.log(1 + counts.get(w, 0)) for w in vocabulary}
+    known = spark.createDataFrame([(w,) for w in vocabulary], "name string")
+    n = files.count()
+    rarest = _rarest(n)
+    frequent = stored(_frequent_words(files, n), "licences")
+    found = frequent.join(F.broadcast(known), frequent["word"] == F.xxhash64("name"))
+    rarity = dict.fromkeys(vocabulary, rarest) | {r.name: r.rarity for r in found.collect()}
     notices = _weighted_notices(rarity)
     needed = "|".join(_needed_words(notices, cosine))
     lines = files.select("key", F.posexplode(F.split("text", r"\R")).alias("line", "said")).where(
         F.lower("said").rlike(rf"(?<![a-z0-9])({needed})(?![a-z0-9])")
     )
-    weights = files.sparkSession.createDataFrame(
-        [(w, rarity[w], [n.get(w, 0.0) for _, n in notices]) for w in vocabulary],
-        "word string, rarity double, shares array<double>",
-    )
+    shares = spark.createDataFrame(
+        [(w, [weights.get(w, 0.0) for _, weights in notices]) for w in vocabulary],
+        "name string, shares array<double>",
+    ).select(F.xxhash64("name").alias("word"), "shares")
     words = (
         lines.select("key", "line", F.explode(_words(F.col("said"))).alias("word"))
-        .groupBy("key", "line", "word")
+        .groupBy("key", "line", F.xxhash64("word").alias("word"))
         .count()
-        .join(F.broadcast(weights), "word", "left")
-        .withColumn("weight", F.col("count") * F.coalesce("rarity", F.lit(unseen)))
+        .join(F.broadcast(frequent), "word", "left")
+        .join(F.broadcast(shares), "word", "left")
+        .withColumn("weight", F.col("count") * F.coalesce("rarity", F.lit(rarest)))
     )
     scored = words.groupBy("key", "line").agg(
         F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),

@@ -1,6 +1,8 @@
 """Licence notices and their inheritance, over a small made-up tree of files."""
 
-from feedframe.llm.licenses import file_licences
+from pyspark.sql import functions as F
+
+from feedframe.llm.licenses import file_licences, notices_in
 
 FILES = [
     ("/a/LICENSE", "Released under the MIT License.", "MIT", None),
@@ -32,3 +34,16 @@ def test_licence_file_at_the_root(spark):
         ("LICENSE", "MIT", None),
         ("b/c", "MIT", ""),
     }
+
+
+def test_scores_do_not_depend_on_the_number_of_texts(spark):
+    line = "This work is licensed under the GNU General Public License, version 3."
+    plain = "the number of this is under a version for the work"
+    scores = []
+    for n in (1_000, 200_000):
+        said = F.when(F.col("id") % 125 == 0, line).when(F.col("id") % 3 == 0, plain).otherwise("other words")
+        found = notices_in(spark.range(n).select(F.col("id").alias("key"), said.alias("text")))
+        row = found.agg(F.count("*"), F.min("score"), F.max("licence")).first()
+        assert (row[0], row[2]) == (n // 125, "GPL-3.0")
+        scores.append(row[1])
+    assert abs(scores[0] - scores[1]) < 0.01
