@@ -6,11 +6,13 @@ tests, each with the null hypothesis that the run is an ordinary name or number:
 * alphabet uniformity: the chi-squared statistic is a linear function of the number of
   pairs of equal characters, and ordinary runs have more such pairs than random ones;
 * runs: ordinary runs change less often between capitals, small letters and digits;
-* serial correlation: neighbouring characters of ordinary runs depend on each other.
+* serial dependence: neighbouring letters of ordinary runs are mostly pairs usual in words.
 
-What is ordinary depends on the encoding that a run seems to have.  A run is as
-doubtful as its worst test.  False discoveries are controlled over all texts together,
-in bands of length, since long runs give more evidence than short ones.
+What is ordinary depends on the encoding that a run seems to have.  The tests are
+combined by Fisher's method with Brown's correction for their dependence, so a test that
+says little about some alphabet does not hide what the others find.  Lists of characters
+in order, such as alphabets, are no secrets.  False discoveries are controlled over all
+texts together, in bands of length, since long runs give more evidence than short ones.
 
 Everything is built from column functions, so the texts never leave Spark.
 """
@@ -40,12 +42,22 @@ TOKEN = r"[A-Za-z0-9+/=_-]{20,}"
 #: Expected share of false discoveries among strings found by the tests.
 FALSE_SHARE = 0.01
 #: For each encoding: the characters it may have, then for ordinary runs the chance that two
-#: characters are equal and that neighbours are of different classes.
+#: characters are equal, that neighbours are of different classes, and that two neighbouring
+#: letters are a usual pair.
 ENCODINGS = {
-    "hex": (r"^[0-9a-fA-F]+$", 0.12, 0.20),
-    "base32": (r"^[A-Z2-7]+=*$", 0.075, 0.10),
-    "base64": (r"^.*$", 0.06, 0.25),
+    "hex": (r"^[0-9a-fA-F]+$", 0.12, 0.20, 0.45),
+    "one case": (r"^([A-Z0-9]+|[a-z0-9]+)=*$", 0.065, 0.10, 0.60),
+    "base64": (r"^.*$", 0.06, 0.25, 0.60),
 }
+#: Letter pairs that make up four fifths of those in words and names.
+USUAL_PAIRS = (
+    "a[bcdgilmnprstu]|b[ael]|c[aehiklort]|d[aeio]|e[acdefilmnprstx]|f[aio]|"
+    "g[e]|h[aeiot]|i[acdeglmnorst]|k[ei]|l[aeiloty]|m[aeiop]|"
+    "n[acdeginost]|o[cdflmnprstu]|p[aelorty]|q[u]|r[aeikorst]|s[cehikopstu]|"
+    "t[aehiorsty]|u[eilmnprst]|v[aei]|w[hi]|x[t]|y[p]"
+)
+#: Variance of the three tests' sum as a multiple of what independent tests would have.
+DEPENDENCE = 1.5
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-"
 #: Evidence is counted in tenths of a power of ten up to this many.
 _MOST = 3000
@@ -88,8 +100,13 @@ def known_secrets(text: Column, kind: str) -> Column:
     return F.filter(found, lambda m: F.length(F.regexp_extract(m["match"], pattern, group)) >= least)
 
 
+def _apart(share: Column, usual: Column) -> Column:
+    """Relative entropy of two shares."""
+    return share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual))
+
+
 def _doubt(run: Column) -> Column:
-    """Evidence against an ordinary run, in tenths of a power of ten: the least of three tests."""
+    """Evidence against an ordinary run, in tenths of a power of ten, from three tests together."""
     n = F.length(run).cast("double")
     kind = lambda at: F.coalesce(*(F.when(run.rlike(e[0]), F.lit(e[at])) for e in ENCODINGS.values()))
 
@@ -107,9 +124,13 @@ def _doubt(run: Column) -> Column:
     for old, new in (("[A-Z]+", "A"), ("[a-z]+", "a"), ("[0-9]+", "0"), ("[+/=_-]+", "+")):
         classes = F.regexp_replace(classes, old, new)
     changes = F.least((F.length(classes) - 1) / (n - 1), F.lit(1 - 1e-9))
-    usual = kind(2)
-    apart = changes * F.log(changes / usual) + (1 - changes) * F.log((1 - changes) / (1 - usual))
-    mixed = F.when(changes > usual, (n - 1) * apart).otherwise(0.0)
+    mixed = F.when(changes > kind(2), (n - 1) * _apart(changes, kind(2))).otherwise(0.0)
+
+    small = F.lower(run)
+    letters = F.regexp_count(small, F.lit("(?=[a-z]{2})"))
+    usual = F.regexp_count(small, F.lit(f"(?={USUAL_PAIRS})")) / F.greatest(letters, F.lit(1))
+    usual = F.greatest(usual, F.lit(1e-9))
+    serial = F.when(usual < kind(3), letters * _apart(usual, kind(3))).otherwise(0.0)
 
     codes = F.transform(F.split(run, ""), lambda c: F.ascii(c).cast("double"))
     mean = F.aggregate(codes, F.lit(0.0), lambda total, c: total + c) / n
@@ -117,12 +138,10 @@ def _doubt(run: Column) -> Column:
     spread = F.aggregate(centred, F.lit(1e-9), lambda total, c: total + c * c)
     lagged = F.zip_with(centred, F.slice(centred, F.lit(2), F.size(centred)), lambda a, b: a * F.coalesce(b, F.lit(0.0)))
     correlation = F.abs(F.aggregate(lagged, F.lit(0.0), lambda total, c: total + c) / spread)
-    # Ordinary runs are taken to have a correlation of at least 0.7.
-    serial = F.when(correlation < 0.7, n * F.pow(0.7 - correlation, F.lit(2.0)) / 2 / (1 - 0.49)).otherwise(0.0)
-
-    return F.least(
-        F.floor(10 / math.log(10) * F.least(uniform, mixed, serial)), F.lit(_MOST)
-    ).cast("int")
+    # The chance of a chi-squared value of 2 * total with 6 / DEPENDENCE = 4 degrees of freedom.
+    total = (uniform + mixed + serial) / DEPENDENCE
+    evidence = F.when(correlation < 0.7, total - F.log1p(total)).otherwise(0.0)
+    return F.least(F.floor(10 / math.log(10) * evidence), F.lit(_MOST)).cast("int")
 
 
 def _thresholds(candidates: DataFrame) -> dict[int, int]:

@@ -3,6 +3,9 @@
 import base64
 import random
 import re
+import string
+
+import pytest
 
 from feedframe.llm.secrets import KNOWN, find_secrets
 
@@ -46,3 +49,27 @@ def test_random_strings_are_told_from_words(spark):
     without = [bool(r.spans) for r in found if r.id % 4]
     assert sum(with_key) > 0.9 * len(with_key) and sum(without) < 0.02 * len(without)
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize(
+    "alphabet",
+    [
+        string.ascii_lowercase + string.digits,
+        string.ascii_uppercase + string.digits,
+        string.ascii_uppercase + "234567",
+        string.ascii_letters + string.digits,
+    ],
+)
+def test_keys_of_every_alphabet_are_found(spark, alphabet):
+    """Keys are drawn at random for the test."""
+    rng = random.Random(2)
+    words = ["configuration", "internationalisation", "number", "return", "value", "request", "Handler", "2024", "01"]
+    rows = []
+    for i in range(1000):
+        key = "".join(rng.choices(alphabet, k=32))
+        rows.append((i, key if i % 5 == 0 else rng.choice(["_", "-", ""]).join(rng.choices(words, k=5))))
+    rows += [(1000, string.ascii_letters), (1001, "1234567890" * 2)]
+    found = {r.id for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.spans}
+    keys = set(range(0, 1000, 5))
+    assert len(found & keys) > 0.8 * len(keys) and len(found - keys) < 0.02 * len(rows)
+    assert not found & {1000, 1001}
