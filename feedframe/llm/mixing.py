@@ -1,20 +1,20 @@
 """Mixing text sources to target weights by proportionate-fair turns.
 
-The texts of every source are lined up and cut into blocks of equal bytes.  In a
-cycle of ``T`` turns a source with ``c`` blocks owes its ``k``-th block (from 0) no
-sooner than turn ``floor(k * T / c)`` and before turn ``ceil((k + 1) * T / c)``.  Giving
-each turn to the released block with the earliest deadline meets all of them, so
-after any number of turns a source is less than one block away from its target.
-
-The turns of one cycle depend on the weights alone.  They are worked out once and
-joined to the blocks, so every text finds its turn by itself and no text is left
-out.  When a source runs out, its turns stay vacant and the others keep their
-proportions.
+The texts of every source are lined up and cut into blocks of equal bytes.  A source
+with the share ``w`` of all weights owes its ``k``-th block (from 0) no sooner than turn
+``floor(k / w)`` and before turn ``ceil((k + 1) / w)``.  Giving each turn to the released
+block with the earliest deadline meets all of them, so after any number of turns a
+source is less than one block away from its target.
+
+The turns depend on the weights and on the number of blocks alone.  They are worked out
+first, one row for each block, and joined to the texts, so no text is left out.  When a
+source runs out, its turns stay vacant and the others keep their proportions.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,41 +22,34 @@ from pyspark.sql import functions as F
 from feedframe.llm.texts import read, text_size
 
 BLOCK_BYTES = 1 << 16
-#: Turns of a cycle for each source, which sets how finely weights are met.
-TURNS_PER_SOURCE = 50
 #: Bytes of one source that a task lines up at once.
 LINE_BYTES = 256 << 20
 #: Shares of sources are raised to this power, which favours small sources.
 TEMPER = 0.7
 MOST_SOURCES = 100_000
-
-
-def blocks_per_cycle(weights: list[float]) -> list[int]:
-    """Whole blocks of each source in a cycle: at least one, near the weights."""
-    turns, total = TURNS_PER_SOURCE * len(weights), sum(weights)
-    wanted = [max(1.0, turns * w / total) for w in weights]
-    blocks = [int(x) for x in wanted]
-    by_rest = sorted(range(len(weights)), key=lambda i: (blocks[i] - wanted[i], i))
-    for i in by_rest[: max(0, turns - sum(blocks))]:
-        blocks[i] += 1
-    return blocks
-
-
-def cycle_turns(blocks: list[int]) -> list[tuple[int, int, int, int, int]]:
-    """Earliest-deadline-first turns of one cycle: (source, block, release, deadline, turn)."""
-    turns = sum(blocks)
-    released: list[list[tuple[int, int, int]]] = [[] for _ in range(turns)]
-    for source, n in enumerate(blocks):
-        for k in range(n):
-            released[k * turns // n].append((-(-(k + 1) * turns // n), source, k))
-    waiting: list[tuple[int, int, int]] = []
-    found = []
-    for turn in range(turns):
-        for block in released[turn]:
-            heapq.heappush(waiting, block)
-        deadline, source, k = heapq.heappop(waiting)
-        found.append((source, k, k * turns // blocks[source], deadline, turn))
-    return found
+#: Weights are turned into whole numbers with about this sum.
+_WHOLE = 1 << 40
+
+
+def block_turns(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
+    """Earliest-deadline-first turns of all blocks: (source, block, release, deadline, turn)."""
+    total = sum(weights)
+    parts = [max(1, round(w / total * _WHOLE)) for w in weights]
+    whole = sum(parts)
+    coming = [(0, source, 0) for source, n in enumerate(blocks) if n]
+    waiting: list[tuple[int, int, int, int]] = []
+    turn = 0
+    while coming or waiting:
+        if not waiting:
+            turn = max(turn, coming[0][0])
+        while coming and coming[0][0] <= turn:
+            release, source, k = heapq.heappop(coming)
+            heapq.heappush(waiting, (-(-(k + 1) * whole // parts[source]), source, k, release))
+            if k + 1 < blocks[source]:
+                heapq.heappush(coming, ((k + 1) * whole // parts[source], source, k + 1))
+        deadline, source, k, release = heapq.heappop(waiting)
+        yield source, k, release, deadline, turn
+        turn += 1
 
 
 def mix_sources(
@@ -87,11 +80,11 @@ def mix_sources(
         shares = [r.bytes**TEMPER for r in known]
     else:
         shares = [weights.get(r.source, min(weights.values())) for r in known]
-    blocks = blocks_per_cycle(shares) if known else []
+    blocks = [-(-r.bytes // block_bytes) for r in known]
     turns = df.sparkSession.createDataFrame(
-        [(known[s].source, blocks[s], *rest) for s, *rest in cycle_turns(blocks)],
+        [(known[s].source, *rest) for s, *rest in block_turns(shares, blocks)],
         f"source {df.schema[source_column].dataType.simpleString()}, "
-        "per_cycle long, nth long, release long, deadline long, turn long",
+        "block long, release long, deadline long, turn long",
     )
 
     lines = max(64, sum(r.bytes for r in known) // LINE_BYTES)
@@ -117,18 +110,9 @@ def mix_sources(
         .withColumn("start", F.col("line_start") + ahead)
         .withColumn("block", F.floor(F.col("start") / block_bytes))
     )
-    per_cycle = turns.select("source", "per_cycle").distinct()
-    placed = _joined(placed, F.broadcast(per_cycle), ["source"]).withColumn(
-        "nth", F.pmod("block", "per_cycle")
-    )
-    cycle = F.floor(F.col("block") / F.col("per_cycle")) * sum(blocks)
-    return _joined(placed, F.broadcast(turns.drop("per_cycle")), ["source", "nth"]).select(
+    return _joined(placed, F.broadcast(turns), ["source", "block"]).select(
         *(F.col("row").getField(c).alias(c) for c in kept),
-        F.struct(
-            "block",
-            *((cycle + F.col(c)).alias(c) for c in ("release", "deadline", "turn")),
-            "start",
-        ).alias("mix"),
+        F.struct("block", "release", "deadline", "turn", "start").alias("mix"),
     )
 
 

@@ -1,23 +1,26 @@
 """Turns of sources against their deadlines and target shares."""
 
+import math
 from collections import Counter
 
 import pytest
 
-from feedframe.llm.mixing import blocks_per_cycle, cycle_turns, mix_sources
+from feedframe.llm.mixing import block_turns, mix_sources
 from feedframe.llm.texts import text_size
 
 
-@pytest.mark.parametrize("weights", [[1], [1, 1, 1], [50, 3, 2, 1, 1, 0.01], list(range(1, 40))])
+@pytest.mark.parametrize("weights", [[1], [1, 1, 1], [50, 3, 2, 1, 1, 0.01], list(range(1, 40)), [999, 1], [0.7, 0.2, 0.1]])
 def test_less_than_one_block_from_target(weights):
-    blocks = blocks_per_cycle(weights)
-    turns = cycle_turns(blocks)
-    assert Counter(t[0] for t in turns) == dict(enumerate(blocks))
+    turns, total = 20_000, sum(weights)
+    blocks = [math.ceil(turns * w / total) + 1 for w in weights]
     done = Counter()
-    for source, nth, release, deadline, turn in turns:
-        assert release <= turn < deadline and nth == done[source]
+    for n, (source, block, release, deadline, turn) in enumerate(block_turns(weights, blocks)):
+        assert release <= turn < deadline and block == done[source]
         done[source] += 1
-        assert all(abs(done[s] - n * (turn + 1) / len(turns)) < 1 for s, n in enumerate(blocks))
+        if n < turns:
+            assert turn == n
+            assert all(abs(done[s] - w / total * (n + 1)) < 1 + 1e-6 for s, w in enumerate(weights))
+    assert done == dict(enumerate(blocks))
 
 
 def test_every_row_gets_its_turn(spark):
