@@ -26,7 +26,6 @@ BLOCK_BYTES = 1 << 16
 LINE_BYTES = 256 << 20
 #: Shares of sources are raised to this power, which favours small sources.
 TEMPER = 0.7
-MOST_SOURCES = 100_000
 #: Weights are turned into whole numbers with about this sum.
 _WHOLE = 1 << 40
 
@@ -73,9 +72,7 @@ def mix_sources(
     kept = [c for c in df.columns if c != "mix"]
     source = F.col(source_column)
     sizes = df.groupBy(source.alias("source")).agg(F.sum(size).alias("bytes"))
-    known = sizes.orderBy("source").limit(MOST_SOURCES + 1).collect()
-    if len(known) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources: group them before mixing")
+    known = sizes.orderBy("source").collect()
     if weights is None:
         shares = [r.bytes**TEMPER for r in known]
     else:

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedframe.llm.mixing import block_turns, mix_sources
 from feedframe.llm.texts import text_size
@@ -23,6 +24,12 @@ def test_less_than_one_block_from_target(weights):
     assert done == dict(enumerate(blocks))
 
 
+def test_more_than_100_000_sources(spark):
+    df = spark.range(100_500).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("source"))
+    found = mix_sources(df, ["doc_id"], F.lit(5).cast("long"))
+    assert found.select("mix.turn").distinct().count() == 100_500
+
+
 def test_every_row_gets_its_turn(spark):
     rows = [(i, "big" if i % 3 else None, "t" * (i % 50), 9) for i in range(3000)] + [(1, "big", None, 9)] * 2
     df = spark.createDataFrame(rows, "doc_id long, source string, text string, turn int")
