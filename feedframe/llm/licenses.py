@@ -1,9 +1,10 @@
 """Licences of files: sparse TF-IDF cosine to known notices, then inheritance by directory.
 
-Every line of a text is compared with the notices.  Words are weighted by how rare
-they are among all texts.  A line can only reach the threshold if it holds one of a
+Every block of up to ``BLOCK_LINES`` neighbouring lines is compared with the notices, and
+licence files are also compared as a whole with whole licences, which then decide.  Words are weighted by how rare
+they are among all texts.  A block can only reach the threshold if it holds one of a
 notice's heaviest words: without them too little of the notice's weight is left.  So
-only lines with such a word are taken apart.
+only blocks with such a word are taken apart.
 
 A file without a notice of its own takes the licence of the nearest directory above it
 that has a licence file.  Everything is built from column functions and joins.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +32,23 @@ NOTICES = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License'),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("GPL-2.0", "Licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version"),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("LGPL-2.1", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version"),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("MIT", "This file is licensed under the MIT License; see LICENSE for details"),
 ]
-#: Least cosine between a line and a notice.
+#: Whole licences, named by their identifiers.
+LICENCE_TEXTS = Path(__file__).with_name("licence_texts")
+#: Most lines over which a notice is wrapped, and most characters of such a block.
+BLOCK_LINES = 8
+BLOCK_LENGTH = 1000
+#: Least cosine between a block or file and a notice or licence.
 COSINE = 0.7
 #: Words in fewer than one of so many texts all count as equally rare.
 RARE = 1000
@@ -43,10 +60,10 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), _CUT), "")
 
 
-def _weighted_notices(rarity: dict[str, float]) -> list[tuple[str, dict[str, float]]]:
+def _weighted_notices(notices: list[tuple[str, str]], rarity: dict[str, float]) -> list[tuple[str, dict[str, float]]]:
     """Notices as word weights of length 1."""
     found = []
-    for licence, notice in NOTICES:
+    for licence, notice in notices:
         words = [w for w in re.split(_CUT, notice.lower()) if w]
         weights = {w: words.count(w) * rarity[w] for w in words}
         length = math.sqrt(sum(x * x for x in weights.values()))
@@ -55,7 +72,7 @@ def _weighted_notices(rarity: dict[str, float]) -> list[tuple[str, dict[str, flo
 
 
 def _needed_words(notices: list[tuple[str, dict[str, float]]], cosine: float) -> list[str]:
-    """Words of which a line must hold one to reach the threshold with some notice."""
+    """Words of which a block must hold one to reach the threshold with some notice."""
     needed = set()
     for _, weights in notices:
         left = 1.0
@@ -86,34 +103,48 @@ def _rarest(n: int) -> float:
     return math.log(min(n + 1, RARE)) + 1
 
 
-def notices_in(files: DataFrame, cosine: float = COSINE) -> DataFrame:
-    """The best notice of each text of ``files`` (``key``, ``text``): ``key``, ``licence``, ``score``."""
-    spark = files.sparkSession
-    vocabulary = sorted({w for _, n in NOTICES for w in re.split(_CUT, n.lower()) if w})
-    known = spark.createDataFrame([(w,) for w in vocabulary], "name string")
-    n = files.count()
-    rarest = _rarest(n)
-    frequent = stored(_frequent_words(files, n), "licences")
-    found = frequent.join(F.broadcast(known), frequent["word"] == F.xxhash64("name"))
-    rarity = dict.fromkeys(vocabulary, rarest) | {r.name: r.rarity for r in found.collect()}
-    notices = _weighted_notices(rarity)
-    needed = "|".join(_needed_words(notices, cosine))
-    lines = files.select("key", F.posexplode(F.split("text", r"\R")).alias("line", "said")).where(
-        F.lower("said").rlike(rf"(?<![a-z0-9])({needed})(?![a-z0-9])")
+def _blocks(files: DataFrame, needed: str) -> DataFrame:
+    """Blocks of neighbouring lines with a needed word: ``key``, ``block``, ``said``."""
+
+    def near(lines: Column) -> Column:
+        """For each line at most ``BLOCK_LINES`` - 1 before one with a needed word: it and the next ones."""
+        at = F.sequence(F.lit(0), F.size(lines) - 1)
+        hits = F.filter(at, lambda i: F.lower(F.get(lines, i)).rlike(needed))
+        starts = F.transform(hits, lambda i: F.sequence(F.greatest(i - BLOCK_LINES + 1, F.lit(0)), i))
+        return F.transform(F.array_distinct(F.flatten(starts)), lambda i: F.slice(lines, i + 1, F.lit(BLOCK_LINES)))
+
+    found = files.where(F.lower("text").rlike(needed)).select(
+        "key", F.posexplode(F.transform(F.array(F.split("text", r"\R")), near)[0]).alias("start", "lines")
     )
-    shares = spark.createDataFrame(
+    sizes = F.explode(F.sequence(F.lit(1), F.size("lines"))).alias("n")
+    said = F.array_join(F.slice("lines", F.lit(1), F.col("n")), " ")
+    return (
+        found.select("key", "start", "lines", sizes)
+        .select("key", "n", (F.col("start").cast("long") * BLOCK_LINES + F.col("n")).alias("block"), said.alias("said"))
+        .where((F.col("n") == 1) | (F.length("said") <= BLOCK_LENGTH))
+        .where(F.lower("said").rlike(needed))
+        .select("key", "block", "said")
+    )
+
+
+def _best(
+    blocks: DataFrame, notices: list[tuple[str, dict[str, float]]], frequent: DataFrame, rarest: float
+) -> DataFrame:
+    """The best notice of each ``key``: a struct ``best`` of ``score`` and ``licence``."""
+    vocabulary = sorted({w for _, weights in notices for w in weights})
+    shares = blocks.sparkSession.createDataFrame(
         [(w, [weights.get(w, 0.0) for _, weights in notices]) for w in vocabulary],
         "name string, shares array<double>",
     ).select(F.xxhash64("name").alias("word"), "shares")
     words = (
-        lines.select("key", "line", F.explode(_words(F.col("said"))).alias("word"))
-        .groupBy("key", "line", F.xxhash64("word").alias("word"))
+        blocks.select("key", "block", F.explode(_words(F.col("said"))).alias("word"))
+        .groupBy("key", "block", F.xxhash64("word").alias("word"))
         .count()
         .join(F.broadcast(frequent), "word", "left")
         .join(F.broadcast(shares), "word", "left")
         .withColumn("weight", F.col("count") * F.coalesce("rarity", F.lit(rarest)))
     )
-    scored = words.groupBy("key", "line").agg(
+    scored = words.groupBy("key", "block").agg(
         F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),
         *(
             F.sum(F.col("weight") * F.coalesce(F.col("shares")[i], F.lit(0.0))).alias(f"notice{i}")
@@ -122,12 +153,36 @@ def notices_in(files: DataFrame, cosine: float = COSINE) -> DataFrame:
     )
     each = F.array(
         *(
-            F.struct((F.col(f"notice{i}") / F.col("length")).alias("score"), F.lit(licence).alias("licence"))
+            F.struct(F.round(F.col(f"notice{i}") / F.col("length"), 9).alias("score"), F.lit(licence).alias("licence"))
             for i, (licence, _) in enumerate(notices)
         )
     )
-    best = scored.groupBy("key").agg(F.max(F.array_max(each)).alias("best"))
-    return best.where(F.col("best.score") >= cosine).select("key", "best.licence", "best.score")
+    return scored.groupBy("key").agg(F.max(F.array_max(each)).alias("best"))
+
+
+def notices_in(files: DataFrame, cosine: float = COSINE, licence_files: DataFrame | None = None) -> DataFrame:
+    """The best notice of each text of ``files`` (``key``, ``text``): ``key``, ``licence``, ``score``.
+
+    Those also in ``licence_files`` are compared with whole licences first.
+    """
+    spark = files.sparkSession
+    licences = [(p.stem, p.read_text(encoding="utf-8")) for p in sorted(LICENCE_TEXTS.glob("*.txt"))]
+    vocabulary = sorted({w for _, n in NOTICES + licences for w in re.split(_CUT, n.lower()) if w})
+    known = spark.createDataFrame([(w,) for w in vocabulary], "name string")
+    n = files.count()
+    rarest = _rarest(n)
+    frequent = stored(_frequent_words(files, n), "licences")
+    found = frequent.join(F.broadcast(known), frequent["word"] == F.xxhash64("name"))
+    rarity = dict.fromkeys(vocabulary, rarest) | {r.name: r.rarity for r in found.collect()}
+    notices = _weighted_notices(NOTICES, rarity)
+    needed = rf"(?<![a-z0-9])({'|'.join(_needed_words(notices, cosine))})(?![a-z0-9])"
+    best = _best(_blocks(files, needed), notices, frequent, rarest).withColumn("whole", F.lit(False))
+    if licence_files is not None:
+        texts = licence_files.select("key", F.lit(0).alias("block"), F.col("text").alias("said"))
+        whole = _best(texts, _weighted_notices(licences, rarity), frequent, rarest)
+        best = best.union(whole.withColumn("whole", F.lit(True)))
+    best = best.where(F.col("best.score") >= cosine).groupBy("key").agg(F.max_by("best", "whole").alias("best"))
+    return best.select("key", "best.licence", "best.score")
 
 
 def file_licences(df: DataFrame, path_column: str = "path", text_column: str = "text") -> DataFrame:
@@ -147,7 +202,9 @@ def file_licences(df: DataFrame, path_column: str = "path", text_column: str = "
         F.coalesce(F.regexp_extract(path, r"[^/]*$", 0).rlike(LICENCE_FILE), F.lit(False)).alias("decides"),
     )
     texts = df.select(F.xxhash64(path_column, text_column).alias("key"), F.col(text_column).alias("text"))
-    own = stored(notices_in(texts), "licences")
+    named = F.regexp_extract(path, r"[^/]*$", 0).rlike(LICENCE_FILE)
+    licence_files = df.where(named).select(F.xxhash64(path_column, text_column).alias("key"), F.col(text_column).alias("text"))
+    own = stored(notices_in(texts, licence_files=licence_files), "licences")
     files = stored(files.join(own, "key", "left"), "licences")
 
     licensed = files.where("decides AND licence IS NOT NULL").groupBy("folder").agg(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from feedframe.llm.licenses import file_licences, notices_in
+from feedframe.llm.licenses import LICENCE_TEXTS, file_licences, notices_in
 
 FILES = [
     ("/a/LICENSE", "Released under the MIT License.", "MIT", None),
@@ -47,3 +47,15 @@ def test_scores_do_not_depend_on_the_number_of_texts(spark):
         assert (row[0], row[2]) == (n // 125, "GPL-3.0")
         scores.append(row[1])
     assert abs(scores[0] - scores[1]) < 0.01
+
+
+def test_whole_licences_and_wrapped_headers(spark):
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+import os"""
+    rows = [(f"{p.stem}/LICENSE", "Copyright (c) 2020 A. Writer\n\n" + p.read_text(), p.stem) for p in LICENCE_TEXTS.glob("*.txt")]
+    rows += [("BSD-3-Clause/code.c", "int x;", "BSD-3-Clause"), ("src/a.py", header, "GPL-3.0"), ("src/b.py", "import os", None)]
+    found = file_licences(spark.createDataFrame([r[:2] for r in rows], "path string, text string"))
+    assert {r.path: r.licence for r in found.collect()} == {path: licence for path, _, licence in rows}
