@@ -40,7 +40,6 @@ LEADERS = 3
 FILTER_SLOTS = 1 << 20
 
 _BITS = [f"bits{i}" for i in range(BITMAP_BITS // 64)]
-_SCRAMBLES = [0, 0x5555555555555555, -0x5555555555555556, -1]
 
 
 def _ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -175,12 +174,15 @@ def near_duplicates(
 
     # Tiles that at least two different sets share, each with a few leaders.
     members = sketches.where("size > 0").select(F.explode("tiles").alias("tile"), "set_id")
+    # Of a tile the sets nearest to and farthest from its own key lead, so that a large group
+    # that shares many tiles has as many different leaders.
+    apart = F.col("set_id").bitwiseXOR(F.col("tile"))
     # Written out, so that the planner can split a tile with very many sets in the join.
     shared = stored(
         members.groupBy("tile")
-        .agg(*(F.min(F.col("set_id").bitwiseXOR(F.lit(s))).alias(f"s{i}") for i, s in enumerate(_SCRAMBLES)))
-        .where(F.col("s0") != F.col("s3").bitwiseXOR(F.lit(-1)))
-        .select("tile", F.array(*(F.col(f"s{i}").bitwiseXOR(F.lit(s)) for i, s in enumerate(_SCRAMBLES))).alias("leaders")),
+        .agg(F.min(apart).alias("one"), F.max(apart).alias("other"))
+        .where("one <> other")
+        .select("tile", F.array(*(F.col(x).bitwiseXOR(F.col("tile")) for x in ("one", "other"))).alias("leaders")),
         "near_duplicates",
     )
     members = stored(members.join(shared, "tile").distinct(), "near_duplicates")
