@@ -7,7 +7,9 @@ a leading byte-order mark ignored, blank lines skipped, short records padded
 with NULL, extra fields dropped, padding inside fields kept, an empty field
 read as NULL.  Spark's reader does all of this with ``multiLine`` on, which
 reads each file start to end in one task (a quoted line break makes a file
-unsplittable) while many files still load in parallel.
+unsplittable) while many files still load in parallel.  Left to find the line end by
+itself, the reader would turn every CR LF of a file into LF, inside quotes too.  So all
+files are read with LF as the end, and the CR before it is taken off the last field.
 
 Positions: rows of one file come out of a multi-line read in file order, so
 numbering them by ``monotonically_increasing_id`` inside each path gives the
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 CSV_READ_OPTIONS = {
     "multiLine": "true",
+    "lineSep": "\n",
     "sep": ",",
     "quote": '"',
     "escape": '"',
@@ -48,6 +51,25 @@ def _relative_path(root: str | None, file_col: str | None = None) -> Column:
     return path
 
 
+def without_line_ends(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Take the CR of CR LF line ends off the last field of each record, and drop blank lines.
+
+    ``fields`` are text columns in the order of the file, as read with LF as the line end.
+    A field that was nothing but the CR becomes NULL.  (A quoted last field that really ends
+    in a CR loses it, as the reader doesn't tell whether a field was quoted.)
+    """
+    cleaned, last = {}, F.lit(True)
+    for name in reversed(fields):
+        field = F.col(f"`{name}`")
+        ended = last & field.endswith("\r")
+        cleaned[name] = F.when(ended, F.nullif(F.regexp_replace(field, r"\r\z", ""), F.lit(""))).otherwise(field)
+        last = last & field.isNull()
+    blank = F.lit(len(fields) > 1) & F.col(f"`{fields[0]}`").eqNullSafe("\r")
+    for name in fields[1:]:
+        blank = blank & F.col(f"`{name}`").isNull()
+    return df.where(~blank).withColumns(cleaned)
+
+
 def _numbered(
     df: DataFrame, columns: Sequence[str], root: str | None, number: str, file_col: str | None = None
 ) -> DataFrame:
@@ -79,13 +101,20 @@ def empty_table(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _reader(spark: SparkSession, schema: str, header: bool, glob: str | None, recursive: bool):
-    reader = spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("header", str(header).lower())
+def _read_records(
+    spark: SparkSession, paths: str | Sequence[str], fields: Sequence[str], malformed: str | None, glob: str | None, recursive: bool
+) -> DataFrame:
+    """Records of CSV files by field position, headers included, with ``_file``."""
+    columns = [*fields, malformed] if malformed else fields
+    reader = spark.read.schema(", ".join(f"`{c}` STRING" for c in columns)).options(**CSV_READ_OPTIONS)
+    if malformed:
+        reader = reader.option("columnNameOfCorruptRecord", malformed)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return reader
+    records = reader.csv(_paths(paths)).select("*", F.col("_metadata.file_path").alias("_file"))
+    return without_line_ends(records, fields)
 
 
 def read_csv(
@@ -105,12 +134,16 @@ def read_csv(
     ``malformed_column``, a record with too few or too many fields keeps
     its raw text there (NULL for well-formed records).
     """
-    fields = list(columns) + ([malformed_column] if malformed_column else [])
-    schema = ", ".join(f"`{c}` STRING" for c in fields)
-    reader = _reader(spark, schema, True, glob, recursive).option("enforceSchema", "false")
-    if malformed_column:
-        reader = reader.option("columnNameOfCorruptRecord", malformed_column)
-    return _numbered(reader.csv(_paths(paths)), fields, root, "line_no")
+    malformed = malformed_column or "_malformed"
+    records = _read_records(spark, paths, columns, malformed, glob, recursive)
+    numbered = _numbered(records, [*columns, malformed], root, "record_no", file_col="_file")
+    same = F.col(f"`{malformed}`").isNull()
+    for name in columns:
+        same = same & F.col(f"`{name}`").eqNullSafe(name)
+    wrong = F.concat(F.lit(f"The header is not {','.join(columns)}: "), F.col("path"))
+    is_data = F.when(F.col("record_no") > 1, True).when(same, False).otherwise(F.raise_error(wrong).cast("boolean"))
+    kept = [*columns, malformed] if malformed_column else columns
+    return numbered.where(is_data).select("path", (F.col("record_no") - 1).alias("line_no"), *(F.col(f"`{c}`") for c in kept))
 
 
 def read_csv_records(
@@ -128,9 +161,7 @@ def read_csv_records(
     beyond ``width`` are dropped, missing and empty ones are NULL.
     """
     names = [f"_c{i}" for i in range(width)]
-    schema = ", ".join(f"{c} STRING" for c in names)
-    df = _reader(spark, schema, False, glob, recursive).csv(_paths(paths))
-    return _numbered(df, names, root, "record_no")
+    return _numbered(_read_records(spark, paths, names, None, glob, recursive), names, root, "record_no", file_col="_file")
 
 
 def missing_to_null(col: Column | str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:

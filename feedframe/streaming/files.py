@@ -11,8 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from feedframe.sources.csv import CSV_READ_OPTIONS, _numbered, _relative_path, missing_to_null, path_exists
+from pyspark.sql.types import StringType, StructType
+
+from feedframe.sources.csv import (
+    CSV_READ_OPTIONS,
+    _numbered,
+    _relative_path,
+    parse_typed,
+    path_exists,
+    without_line_ends,
+)
 
 OBSERVATION_SCHEMA = "location STRING, temperature_c STRING, weather_condition STRING, timestamp STRING"
 OBSERVATION_HEADERS = (
@@ -30,23 +38,30 @@ def file_arrival_stream(
     spark: SparkSession, directory: str, schema: str = OBSERVATION_SCHEMA, glob: str = "*.csv"
 ) -> DataFrame:
     """Rows of newly arrived CSV files matching ``glob``, read by position
-    with ``schema`` after their header line, with their ``path``."""
+    with ``schema`` after their header line, with their ``path``.  Values that
+    don't fit their type are NULL."""
     _require(spark, directory)
+    fields = StructType.fromDDL(schema).fields
     stream = (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(", ".join(f"`{f.name}` STRING" for f in fields))
         .options(**CSV_READ_OPTIONS)
         .option("header", "true")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .csv(directory)
+        .select(F.col("_metadata.file_path").alias("path"), "*")
     )
-    return stream.select(F.col("_metadata.file_path").alias("path"), "*")
+    typed = [
+        F.col(f"`{f.name}`") if f.dataType == StringType() else F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name)
+        for f in fields
+    ]
+    return without_line_ends(stream, [f.name for f in fields]).select("path", *typed)
 
 
 def _observation_records(batch: DataFrame, root: str | None) -> DataFrame:
     """Data records of known-layout observation files in one micro-batch."""
     names = [f"_c{i}" for i in range(5)]
-    numbered = _numbered(batch, names, root, "record_no", file_col="_file")
+    numbered = _numbered(without_line_ends(batch, names), names, root, "record_no", file_col="_file")
     header = F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in names[:4]])
     known = F.col("_c4").isNull() & header.isin(*OBSERVATION_HEADERS)
     headers = numbered.where(F.col("record_no") == 1).select("path", known.alias("known"))
@@ -55,7 +70,7 @@ def _observation_records(batch: DataFrame, root: str | None) -> DataFrame:
         "path",
         (F.col("record_no") - 1).alias("line_no"),
         F.col("_c0").alias("location"),
-        missing_to_null("_c1").try_cast("double").alias("temperature_c"),
+        parse_typed("_c1", "double")[0].alias("temperature_c"),
         F.col("_c2").alias("weather_condition"),
         F.col("_c3").alias("timestamp"),
     )
@@ -76,7 +91,7 @@ def observation_arrivals(
     typed = stream.select(
         _relative_path(root, "path").alias("path"),
         "location",
-        missing_to_null("temperature_c").try_cast("double").alias("temperature_c"),
+        parse_typed("temperature_c", "double")[0].alias("temperature_c"),
         "weather_condition",
         "timestamp",
     )

@@ -12,6 +12,7 @@ from feedframe.sinks.csv_snapshot import csv_snapshot_write
 from feedframe.sources.csv import read_csv
 from feedframe.sources.text import text_scan
 from feedframe.streaming import replies as rs
+from feedframe.streaming.files import file_arrival_stream
 from feedframe.tables import SCHEMAS
 
 OBS = ["location", "temperature_c", "weather_condition", "timestamp"]
@@ -38,6 +39,24 @@ def test_csv_dialect_and_positions(spark, scratch):
     assert rows[2]["temperature_c"] is None and rows[2]["timestamp"] is None
 
 
+def test_csv_keeps_line_ends_in_quotes(spark, scratch):
+    """Files of both kinds in one read; the quoted line breaks stay as they were written."""
+    lines = ["location,temperature_c,weather_condition,timestamp", '"a\r\nb",1,"c\nd",t', "", 'e,2,f,"g\r\nh"', "i", "j,3,,", "k,4,x,y,z"]
+    want = [("a\r\nb", "1", "c\nd", "t"), ("e", "2", "f", "g\r\nh"), ("i", None, None, None), ("j", "3", None, None), ("k", "4", "x", "y")]
+    for name, end in (("lf", "\n"), ("crlf", "\r\n")):
+        _write(f"{scratch}/w/{name}.csv", end.join(lines) + end)
+    rows = read_csv(spark, f"{scratch}/w", OBS, root=scratch, malformed_column="raw").orderBy("path", "line_no").collect()
+    assert [tuple(r[2:6]) for r in rows] == want * 2
+    assert [r.line_no for r in rows] == [1, 2, 3, 4, 5] * 2
+    assert [r.raw is None for r in rows] == [True, True, False, True, False] * 2
+    stream = file_arrival_stream(spark, f"{scratch}/w", "location STRING, temperature_c DOUBLE, weather_condition STRING, timestamp STRING")
+    stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/c").option("path", f"{scratch}/out").trigger(
+        availableNow=True
+    ).start().awaitTermination()
+    arrived = [tuple(r[1:]) for r in spark.read.parquet(f"{scratch}/out").orderBy("path", "location").collect()]
+    assert arrived == [(a, b and float(b), c, d) for a, b, c, d in want] * 2
+
+
 def test_csv_header_mismatch_and_missing_path(spark, scratch):
     _write(f"{scratch}/w/b.csv", "location,temperature_celsius,weather_condition,timestamp\nD,2,snow,t\n")
     with pytest.raises(Exception):
