@@ -8,6 +8,9 @@ coerced.  All expressions are JVM built-ins.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,16 +37,33 @@ def is_empty_body(body: Column | str) -> Column:
 def json_decode(body: Column | str) -> Column:
     """Parse the body into a VARIANT; NULL when it is not one valid JSON document.
 
-    Of a repeated key the last value counts, which is a setting of the session.
-    The parser ignores what follows a document, so the body is read as the first
-    of two array elements: more text after it breaks the array or makes it longer.
+    Of a repeated key the last value counts, if the query is built within
+    ``repeated_keys``.  The parser ignores what follows a document, so the body is
+    read as the first of two array elements: more text after it breaks the array or
+    makes it longer.  The array is bound to a name, so that it is parsed only once.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     pair = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit(",0]")))
-    alone = F.try_variant_get(pair, "$[1]", "variant").isNotNull() & F.try_variant_get(
-        pair, "$[2]", "variant"
-    ).isNull()
-    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+    def first_of_two(v: Column) -> Column:
+        part = lambda i: F.try_variant_get(v, f"$[{i}]", "variant")
+        return F.when(part(1).isNotNull() & part(2).isNull(), part(0))
+
+    return F.get(F.transform(F.array(pair), first_of_two), F.lit(0))
+
+
+@contextmanager
+def repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """Let JSON documents parsed by queries built within repeat a key.
+
+    Spark notes this when a query is built, so the session gets its own setting back.
+    """
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def is_json_object(body: Column | str, decoded: Column | str) -> Column:

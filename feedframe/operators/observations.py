@@ -25,6 +25,7 @@ from feedframe.functions.payload import (
     json_decode,
     kelvin_to_celsius,
     nested_field,
+    repeated_keys,
 )
 from feedframe.functions.time import calendar_seconds, epoch_to_utc_text
 from feedframe.operators.responses import ok_responses
@@ -50,11 +51,12 @@ def decode_payloads(
     decoded fields cannot be pushed below it and parse the body again.
     """
     keep = list(keep)
-    decoded = replies.select(
-        *keep,
-        F.col(body).alias("body"),
-        F.explode(F.array(json_decode(body))).alias("_v"),
-    )
+    with repeated_keys(replies.sparkSession):
+        decoded = replies.select(
+            *keep,
+            F.col(body).alias("body"),
+            F.explode(F.array(json_decode(body))).alias("_v"),
+        )
     v = F.col("_v")
     return decoded.select(
         *keep,

@@ -31,8 +31,7 @@ def text_scan(
     that load in parallel (a line belongs to the piece it starts in), so no
     file has to fit in one task; line numbers come from each piece's offset
     within its file (see ``number_in_file``).  A byte-order mark stays at the
-    start of the first line, except in compressed files; a file of nothing but
-    the mark gives no row.
+    start of the first line, except in compressed files.
 
     ``per_line`` = (name, function of the line) returns that value in place
     of the text, e.g. a word count; only it is staged for the numbering.
@@ -42,9 +41,10 @@ def text_scan(
     file is read by one task and must stay under 2 GB.  Spark plans no split
     for an empty file, so it gives no row here either.
     """
-    reader = spark.read
+    reader, files = spark.read, spark.read.format("binaryFile")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
+        files = files.option("recursiveFileLookup", "true")
     if whole_file:
         whole = reader.text(_paths(paths), wholetext=True)
         return whole.select(_relative_path(root).alias("path"), "value")
@@ -77,4 +77,9 @@ def text_scan(
     has_mark = (F.col("_size") - F.col("_bytes")).isin(2, 3) & ~F.col("path").rlike(COMPRESSED)
     with_mark = F.col("_marked") if per_line else F.concat(F.lit(BYTE_ORDER_MARK), F.col(name))
     value = F.when(has_mark & (F.col("line_no") == 1), with_mark).otherwise(F.col(name))
-    return numbered.select("path", "line_no", value.alias(name))
+    # The reader finds no line in a file of nothing but the mark.  Only files of its length are opened.
+    mark = F.lit(BYTE_ORDER_MARK)
+    alone = files.load(_paths(paths)).where((F.col("length") == 3) & (F.col("content") == F.encode(mark, "UTF-8")))
+    return numbered.select("path", "line_no", value.alias(name)).union(
+        alone.select(_relative_path(root, "path"), F.lit(1).cast("bigint"), expr(mark))
+    )

@@ -145,6 +145,8 @@ def test_text_lines_numbered_across_file_splits(spark):
         "/x/g.txt": "\ufeff\nfour",
         "/x/h.txt": "\ufefffive",
         "/x/i.txt": "six \ufeff\n\ufeffseven",
+        "/x/j.txt": "\ufeff",
+        "/x/k.txt": "abc",
     }
     root = _write_all(texts)
     want = {(p, i, line) for p, t in texts.items() for i, line in enumerate(_lines(t), start=1)}

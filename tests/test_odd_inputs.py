@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedframe.operators import observations as obs
@@ -34,6 +35,30 @@ def test_odd_replies_are_quarantined_or_kept(spark):
     assert {(r.response_id, r.timestamp) for r in kept} == {(0, "2026-01-01 00:00:00"), (7, "2026-01-01 00:00:00")}
 
 
+def test_invalid_payloads_can_stop_the_job(spark):
+    """The replies are made up for the test."""
+    rows = [(1, GOOD % 1767225600), (2, "{}"), (3, '{"dt":5}')]
+    df = spark.createDataFrame(rows, "response_id long, body string")
+    decoded = obs.decode_payloads(df, ["response_id"])
+    fail = lambda d: obs.observation_project(d, keep=["response_id"], on_invalid="fail")
+    assert [r.location for r in fail(decoded.where("response_id = 1")).collect()] == ["A"]
+    for bad in 2, 3:
+        with pytest.raises(Exception, match="invalid weather payload"):
+            fail(decoded.where(F.col("response_id") == bad)).count()
+    assert obs.observation_project(decoded, on_invalid="drop").count() == 1
+    with pytest.raises(ValueError):
+        obs.observation_project(decoded, on_invalid="keep")
+
+
+def test_bodies_are_parsed_once_and_settings_kept(spark):
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    df = spark.createDataFrame([(1, 1, 200, GOOD % 1767225600)], "response_id long, station_id long, status int, body string")
+    plan = obs.weather_etl(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+    assert spark.conf.get(name) == before
+
+
 def test_records_of_odd_files(spark):
     cases = {
         "": 0, "h,i\n": 0, "h,i\r\n1,2\r\n\r\n3,4": 2, "\n1,2\n": 1, "\ufeffh\n1": 1,
