@@ -78,10 +78,13 @@ def _kind(decoded: Column, path: str) -> Column:
 def nested_field(decoded: Column | str, path: str, json_kind: str) -> Column:
     """Read ``path`` (a JSON path such as ``$.main.temp``) from a VARIANT.
 
-    ``json_kind`` is ``"number"`` (as DOUBLE), ``"integer"`` (as BIGINT) or
-    ``"string"``; a value of any other JSON type, or none, gives NULL.
+    ``json_kind`` is ``"number"`` (as DOUBLE), ``"integer"`` (as BIGINT),
+    ``"string"`` or ``"array"`` (of VARIANT); a value of any other JSON type, or
+    none, gives NULL.
     """
     v = _col(decoded)
+    if json_kind == "array":
+        return F.try_variant_get(v, path, "array<variant>")
     kind = _kind(v, path)
     if json_kind == "number":
         ok, target = kind.rlike(_NUMBER_KINDS), "double"

@@ -4,11 +4,13 @@ file system access, so they can audit a landing area before it is read."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedframe.functions.csv_text import csv_fields, csv_records
+
 # The two observation CSV layouts a weather job writes.
 OBSERVATION_LAYOUTS = {
     "celsius_c": "location,temperature_c,weather_condition,timestamp",
@@ -96,3 +98,23 @@ def record_count(content: Column) -> Column:
     plain = F.regexp_replace(F.regexp_replace(content, r"^\x{FEFF}", ""), QUOTED, "q")
     headed = plain.rlike(r"^[^\r\n]").cast("int")
     return (F.coalesce(F.regexp_count(plain, F.lit(r"[^\r\n]+")), F.lit(0)) - headed).cast("bigint")
+
+
+def delivered_records(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Data records of delivered CSV files whose header is ``columns``, all values as text.
+
+    Returns ``file_id``, ``path``, ``modified_at``, ``line_no`` (from 1 in each file) and
+    the columns.  A file with another header fails the job; an empty one has no records.
+    """
+    records = deliveries.select(
+        "file_id", "path", "modified_at", F.posexplode(csv_records(F.col("content"))).alias("line_no", "record")
+    ).withColumn("fields", csv_fields(F.col("record"), columns))
+    wrong = F.concat(F.lit(f"The header is not {','.join(columns)}: "), F.col("path"))
+    is_data = (
+        F.when(F.col("line_no") > 0, True)
+        .when(F.col("record") == ",".join(columns), False)
+        .otherwise(F.raise_error(wrong).cast("boolean"))
+    )
+    return records.where(is_data).select(
+        "file_id", "path", "modified_at", F.col("line_no").cast("bigint").alias("line_no"), "fields.*"
+    )

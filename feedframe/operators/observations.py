@@ -88,6 +88,13 @@ def classify_replies(replies: DataFrame, keep: Sequence[str] = ("response_id", "
     return decode_payloads(ok_responses(replies), keep).withColumn("reason", invalid_reason())
 
 
+def usable_payloads(
+    replies: DataFrame, keep: Sequence[str], extra: dict[str, tuple[str, str]] | None = None
+) -> DataFrame:
+    """``decode_payloads`` of the replies that become observations, copies included."""
+    return decode_payloads(ok_responses(replies), keep, extra=extra).where(invalid_reason().isNull())
+
+
 def observation_project(
     decoded: DataFrame,
     temperature_name: str = "temperature_c",

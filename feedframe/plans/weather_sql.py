@@ -104,3 +104,50 @@ WHERE is_empty OR doc IS NULL
 """
 
 RESPONSE_DEDUP = "SELECT DISTINCT * FROM api_responses"
+
+# Bodies of the usable replies, beside their decoded fields.
+_USABLE_BODIES = f"""
+SELECT u.*, b.body FROM ({USABLE_OBSERVATIONS}) u
+JOIN (SELECT DISTINCT response_id, CASE WHEN json_valid(body) THEN body END AS body FROM api_responses) b USING (response_id)
+"""
+
+STATION_DAILY_WEATHER_REPORT = f"""
+WITH fields AS (
+  SELECT *,
+    CASE WHEN json_type(body, '$.wind.gust') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(body, '$.wind.gust') AS DOUBLE) END AS gust,
+    CASE WHEN json_type(body, '$.rain."1h"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(body, '$.rain."1h"') AS DOUBLE) END AS rain
+  FROM ({_USABLE_BODIES})
+), readings AS (
+  SELECT f.*, CAST(make_timestamp((dt + coalesce(tz_offset_s, 0)) * 1000000) AS DATE) AS day, lower(trim(condition)) AS said
+  FROM fields f LEFT JOIN stations USING (station_id)
+  QUALIFY row_number() OVER (PARTITION BY station_id, dt ORDER BY response_id DESC) = 1
+), said AS (
+  SELECT station_id, day, said FROM readings WHERE said IS NOT NULL GROUP BY station_id, day, said
+  QUALIFY row_number() OVER (PARTITION BY station_id, day ORDER BY count(*) DESC, said) = 1
+)
+SELECT station_id, day, count(*) AS n_readings, min(temp - 273.15) AS min_c, max(temp - 273.15) AS max_c,
+  max(gust) AS max_gust, coalesce(max(rain), 0.0) AS max_rain_1h, any_value(s.said) AS prevailing
+FROM readings r LEFT JOIN said s USING (station_id, day) GROUP BY station_id, day
+"""
+
+WEATHER_ALERT_PERIODS = f"""
+WITH elements AS (
+  SELECT station_id, unnest(CAST(json_extract(body, '$.alerts') AS JSON[])) AS alert FROM ({_USABLE_BODIES})
+  WHERE json_type(body, '$.alerts') = 'ARRAY'
+), alerts AS (
+  SELECT DISTINCT station_id, lower(trim(json_extract_string(alert, '$.event'))) AS event,
+    CAST(json_extract(alert, '$.start') AS BIGINT) AS s, CAST(json_extract(alert, '$.end') AS BIGINT) AS e
+  FROM elements
+  WHERE json_type(alert, '$.event') = 'VARCHAR' AND json_type(alert, '$.start') IN ('BIGINT', 'UBIGINT')
+    AND json_type(alert, '$.end') IN ('BIGINT', 'UBIGINT')
+), marked AS (
+  SELECT *, coalesce(s > max(e) OVER (PARTITION BY station_id, event ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS begins
+  FROM alerts WHERE s <= e
+), numbered AS (
+  SELECT *, sum(CAST(begins AS INT)) OVER (PARTITION BY station_id, event ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS nth FROM marked
+)
+SELECT station_id, event, min(s) AS period_start, max(e) AS period_end, count(*) AS n_alerts
+FROM numbered GROUP BY station_id, event, nth
+"""
