@@ -9,7 +9,7 @@ passed over, and the others are settled word by word.
 
 The benchmark is taken in blocks of bounded size.  Each block is sent to all
 tasks, and the texts run through one step per block, so neither side is shuffled
-and a benchmark of any size can be checked.
+and a benchmark of any size can be checked.  Only its vocabulary is held as a whole.
 """
 
 from __future__ import annotations
@@ -22,14 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.llm.texts import pieces, read, use_small_batches, with_text_result
-from feedframe.llm.words import ALPHANUMERIC, run_hashes, words_of
+from feedframe.llm.texts import map_texts, pieces, read, use_small_batches, with_text_result
+from feedframe.llm.words import ALPHANUMERIC, run_hashes, signed, words_of
 
 WINDOW = 13
 #: A text is contaminated when at least this percentage of its words is hit.
 PERCENT = 5
 #: Benchmark text sent to the tasks at once.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 #: Candidate starts settled at once.
 _CANDIDATES = 1 << 20
 
@@ -53,20 +53,18 @@ class Windows:
 def _windows(texts: pa.Array, item_ids: list[str | None], window: int) -> Windows:
     """Windows of the items, without prefixes as yet."""
     cut = words_of(texts, ALPHANUMERIC)
-    rows, lengths, owners = [], [], []
-    for item, (start, end) in enumerate(zip(cut.first[:-1].tolist(), cut.first[1:].tolist())):
-        size = min(window, end - start)
-        for at in range(start, end - size + 1 if size else start):
-            row = np.zeros(window, dtype=np.uint64)
-            row[:size] = cut.hashes[at : at + size]
-            rows.append(row)
-            lengths.append(size)
-            owners.append(item)
-    table = np.column_stack(
-        [np.array(rows, dtype=np.uint64).reshape(-1, window), np.array(lengths, dtype=np.uint64)]
-    )
+    size = np.diff(cut.first)
+    many = np.where(size > 0, np.maximum(size - window + 1, 1), 0)
+    owners = np.repeat(np.arange(len(size)), many)
+    starts = cut.first[owners] + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+    lengths = np.minimum(size, window)[owners]
+    table = np.zeros((len(starts), window + 1), dtype=np.uint64)
+    table[:, window] = lengths
+    for k in range(window):
+        inside = lengths > k
+        table[inside, k] = cut.hashes[starts[inside] + k]
     distinct, which = np.unique(table, axis=0, return_inverse=True)
-    pairs = np.unique(np.column_stack([which.ravel(), np.array(owners, dtype=np.int64)]), axis=0)
+    pairs = np.unique(np.column_stack([which.ravel(), owners]), axis=0)
     none = np.zeros(0, dtype=np.int64)
     return Windows(
         distinct[:, :window],
@@ -108,6 +106,17 @@ def _with_prefixes(found: Windows, vocabulary: np.ndarray, counts: np.ndarray) -
     )
 
 
+def _vocabulary(items: DataFrame) -> np.ndarray:
+    """Sorted hashes of all words of the benchmark."""
+
+    def cut(piece: pa.RecordBatch) -> pa.RecordBatch:
+        words = np.unique(words_of(piece.column("text"), ALPHANUMERIC).hashes)
+        return pa.RecordBatch.from_arrays([pa.array(signed(words))], ["word"])
+
+    words = map_texts(items.select("text"), cut, "word long").distinct().toPandas()["word"]
+    return np.sort(words.to_numpy(dtype=np.int64).view(np.uint64))
+
+
 def _word_counts(df: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """How often each word of ``vocabulary`` (sorted hashes) occurs in all texts."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
@@ -229,13 +238,13 @@ def find_benchmark_passages(
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 1
     texts = df.select(F.col(text_column).alias("text"))
+    vocabulary = _vocabulary(items)
+    counts = _word_counts(texts, vocabulary)
     done, parts = df, []
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        rows = items.where(F.pmod(F.xxhash64("text", "item"), F.lit(blocks)) == block).collect()
         found = _windows(pa.array([r.text for r in rows], type=pa.string()), [r.item for r in rows], window)
-        inside = np.arange(window) < found.length[:, None]
-        vocabulary = np.unique(found.words[inside])
-        shared = context.broadcast(_with_prefixes(found, vocabulary, _word_counts(texts, vocabulary)))
+        shared = context.broadcast(_with_prefixes(found, vocabulary, counts))
         part = "benchmark_passages" if not block else f"benchmark_passages_{block}"
         done = with_text_result(
             done, text_column, part, lambda column, w=shared: _found_in(column, w.value), _FOUND

@@ -7,7 +7,8 @@ block with the earliest deadline meets all of them, so after any number of turns
 source is less than one block away from its target.
 
 The turns depend on the weights and on the number of blocks alone.  They are worked out
-first, one row for each block, and joined to the texts, so no text is left out.  When a
+first, one row for each block, and joined to the texts, so no text is left out.  However
+large the corpus is, it has about ``MOST_BLOCKS`` blocks and one for each source at most.  When a
 source runs out, its turns stay vacant and the others keep their proportions.
 """
 
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from feedframe.llm.texts import read, text_size
 
 BLOCK_BYTES = 1 << 16
+#: Blocks grow once there would be more of them (beyond 32 GB), which bounds the table of turns.
+MOST_BLOCKS = 500_000
 #: Bytes of one source that a task lines up at once.
 LINE_BYTES = 256 << 20
 #: Shares of sources are raised to this power, which favours small sources.
@@ -77,6 +80,7 @@ def mix_sources(
         shares = [r.bytes**TEMPER for r in known]
     else:
         shares = [weights.get(r.source, min(weights.values())) for r in known]
+    block_bytes = max(block_bytes, sum(r.bytes for r in known) // MOST_BLOCKS)
     blocks = [-(-r.bytes // block_bytes) for r in known]
     turns = df.sparkSession.createDataFrame(
         [(known[s].source, *rest) for s, *rest in block_turns(shares, blocks)],
@@ -107,7 +111,9 @@ def mix_sources(
         .withColumn("start", F.col("line_start") + ahead)
         .withColumn("block", F.floor(F.col("start") / block_bytes))
     )
-    return _joined(placed, F.broadcast(turns), ["source", "block"]).select(
+    if sum(blocks) <= 2 * MOST_BLOCKS:  # not so with very many sources, each with a block at least
+        turns = F.broadcast(turns)
+    return _joined(placed, turns, ["source", "block"]).select(
         *(F.col("row").getField(c).alias(c) for c in kept),
         F.struct("block", "release", "deadline", "turn", "start").alias("mix"),
     )

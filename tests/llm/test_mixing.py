@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from feedframe.llm import mixing
 from feedframe.llm.mixing import block_turns, mix_sources
 from feedframe.llm.texts import text_size
 
@@ -30,6 +31,13 @@ def test_more_than_100_000_sources(spark):
     assert found.select("mix.turn").distinct().count() == 100_500
 
 
+def test_blocks_grow_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_BLOCKS", 50)
+    df = spark.range(4000).select(F.col("id").alias("doc_id"), (F.col("id") % 3).cast("string").alias("source"))
+    found = mix_sources(df, ["doc_id"], F.lit(10).cast("long"), block_bytes=100)
+    assert found.count() == 4000 and 50 <= found.select("mix.turn").distinct().count() <= 53
+
+
 def test_every_row_gets_its_turn(spark):
     rows = [(i, "big" if i % 3 else None, "t" * (i % 50), 9) for i in range(3000)] + [(1, "big", None, 9)] * 2
     df = spark.createDataFrame(rows, "doc_id long, source string, text string, turn int")
