@@ -2,9 +2,10 @@
 
 Keys are drawn from all rows with a chance in proportion to the row's size, and
 their quantiles split the key space into ranges of about the same bytes.  A range
-that turns out overfull, such as one key with very many rows, is subdivided.  The
-resulting pieces are measured exactly and dealt to the shards, largest first, each
-to the shard with the fewest bytes so far.
+that turns out overfull is subdivided by key, and a single key with very many rows
+into parts of its own.  The resulting pieces are measured exactly and dealt to the
+shards, largest first, each to the shard with the fewest bytes so far.  The parts of
+one key go to the same shard, unless they are more than a shard's share.
 
 Only the narrow key table is read repeatedly; the rows themselves are shuffled once.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from feedframe.session import stored
 
 SHARDS = 16
 #: Pieces that each shard is put together from, at least.
-PIECES_PER_SHARD = 32
+PIECES_PER_SHARD = 64
 #: Largest size that a piece aims at, in bytes.
 PIECE_BYTES = 512 << 20
 #: Keys drawn for each range.
@@ -63,8 +65,9 @@ def shard_rows(
 ) -> DataFrame:
     """``df`` with a struct column ``placed``: the ``shard`` and the ``slot`` in it, without gaps.
 
-    ``key`` is a long that is never null: rows with equal or neighbouring keys stay
-    together unless their range is overfull, and follow each other by key.  ``tie``
+    ``key`` is a long that is never null: rows with neighbouring keys stay together
+    unless their range is overfull, and follow each other by key.  Rows with equal keys
+    share a shard unless they are more than its part of all bytes.  ``tie``
     names the columns that tell rows of one key apart; rows equal in all of them stay
     in one piece.  ``size`` is a positive long.  A column named ``placed`` is replaced.
     """
@@ -86,37 +89,49 @@ def shard_rows(
         for r in keys.groupBy("range").agg(F.sum("size").alias("bytes")).collect()
         if r.bytes * ranges > 2 * total
     }
-    overfull = df.sparkSession.createDataFrame(list(parts.items()), "range int, parts long")
+    overfull = F.broadcast(df.sparkSession.createDataFrame(list(parts.items()), "range int, parts long"))
+    # Keys that fill a piece or more by themselves, numbered from 1: as many as there are ranges at most.
+    large = (
+        keys.join(overfull, "range", "left_semi").groupBy("key").agg(F.sum("size").alias("bytes"))
+        .where(F.col("bytes") * ranges > total).orderBy("key").collect()
+    )
+    own_parts = [(r.key, n, math.ceil(r.bytes * ranges / total)) for n, r in enumerate(large, start=1)]
+    own_parts = F.broadcast(df.sparkSession.createDataFrame(own_parts, "key long, large int, own_parts long"))
+    together = {n for n, r in enumerate(large, start=1) if r.bytes * shards <= total}
 
     def in_pieces(some: DataFrame) -> DataFrame:
-        part = F.coalesce(F.pmod("tie", "parts"), F.lit(0))
-        return some.join(F.broadcast(overfull), "range", "left").withColumn("part", part)
+        part = F.coalesce(F.pmod("tie", "own_parts"), F.pmod(F.xxhash64("key"), "parts"), F.lit(0))
+        joined = some.join(overfull, "range", "left").join(own_parts, "key", "left")
+        return joined.withColumn("part", part).withColumn("large", F.coalesce("large", F.lit(0)))
 
     pieces = (
         in_pieces(keys)
-        .groupBy("range", "part")
+        .groupBy("range", "large", "part")
         .agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
         .collect()
     )
+    groups = defaultdict(list)
+    for piece in pieces:
+        groups[(piece.large,) if piece.large in together else (piece.range, piece.large, piece.part)].append(piece)
     fill = [(0, shard) for shard in range(shards)]
     shard_of = {}
-    for piece in sorted(pieces, key=lambda p: (-p.bytes, p.range, p.part)):
+    for group in sorted(groups.values(), key=lambda g: (-sum(p.bytes for p in g), min(p[:3] for p in g))):
         filled, shard = heapq.heappop(fill)
-        shard_of[piece.range, piece.part] = shard
-        heapq.heappush(fill, (filled + piece.bytes, shard))
+        shard_of |= {piece[:3]: shard for piece in group}
+        heapq.heappush(fill, (filled + sum(p.bytes for p in group), shard))
     used = [0] * shards
     table = []
-    for piece in sorted(pieces, key=lambda p: (p.range, p.part)):
-        shard = shard_of[piece.range, piece.part]
-        table.append((piece.range, piece.part, shard, used[shard]))
+    for piece in sorted(pieces, key=lambda p: p[:3]):
+        shard = shard_of[piece[:3]]
+        table.append((*piece[:3], shard, used[shard]))
         used[shard] += piece.rows
-    places = df.sparkSession.createDataFrame(table, "range int, part long, shard int, first long")
+    places = df.sparkSession.createDataFrame(table, "range int, large int, part long, shard int, first long")
 
-    own = Window.partitionBy("range", "part").orderBy("key", "tie")
+    own = Window.partitionBy("range", "large", "part").orderBy("key", "tie")
     return (
         in_pieces(rows.withColumn("range", _range_of(splitters, df)))
         .withColumn("nth", F.row_number().over(own))
-        .join(F.broadcast(places), ["range", "part"])
+        .join(F.broadcast(places), ["range", "large", "part"])
         .select(
             *(F.col("row").getField(c).alias(c) for c in kept),
             F.struct("shard", (F.col("first") + F.col("nth") - 1).alias("slot")).alias("placed"),

@@ -22,6 +22,18 @@ def test_shards_are_even_and_without_gaps(spark):
     assert shard_rows(df.limit(0), key, ["doc_id"], text_size()).count() == 0
 
 
+def test_equal_keys_share_a_shard(spark):
+    """Groups of copies from two to nearly a whole shard, and one too large for any."""
+    rows = [(f"two {i // 2}", 40) for i in range(12000)] + [("large " * 5, 40)] * 1100 + [("huge", 40)] * 9000
+    df = spark.createDataFrame([(i, t, s) for i, (t, s) in enumerate(rows)], "doc_id long, text string, size long")
+    found = shard_rows(df, F.xxhash64("text"), ["doc_id"], F.col("size"), 16).select("text", "size", "placed.*").toPandas()
+    shards = found.groupby("text").shard.nunique()
+    assert shards[shards > 1].index.tolist() == ["huge"] and shards["huge"] > 4
+    filled = found.groupby("shard")["size"].sum()
+    assert len(filled) == 16 and filled.max() < 1.05 * filled.min()
+    assert (found.groupby("shard").slot.apply(sorted).map(lambda s: s == list(range(len(s))))).all()
+
+
 def test_one_row(spark):
     df = spark.createDataFrame([(1, "x")], "doc_id long, text string")
     row = shard_rows(df, F.lit(4).cast("long"), ["doc_id"], text_size()).first()
