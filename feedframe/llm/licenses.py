@@ -16,33 +16,61 @@ import math
 import re
 from pathlib import Path
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedframe.session import stored
 
-#: Usual notices by licence identifier.
+#: Names of licences by identifier.
+NAMES = {
+    "AGPL-3.0": "GNU Affero General Public License, version 3",
+    "Apache-2.0": "Apache License, Version 2.0",
+    "Artistic-2.0": "Artistic License 2.0",
+    "BSD-2-Clause": "2-Clause BSD License",
+    "BSD-3-Clause": "3-Clause BSD License",
+    "CC-BY-4.0": "CC BY 4.0",
+    "CC-BY-NC-4.0": "CC BY-NC 4.0",
+    "GFDL-1.3": "GNU Free Documentation License, version 1.3",
+    "GPL-1.0": "GNU General Public License, version 1",
+    "GPL-2.0": "GNU General Public License, version 2",
+    "GPL-3.0": "GNU General Public License, version 3",
+    "ISC": "ISC License",
+    "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License, version 3",
+    "MIT": "MIT License",
+    "MPL-1.1": "Mozilla Public License, version 1.1",
+    "MPL-2.0": "Mozilla Public License, version 2.0",
+}
+#: How notices put a licence's name, or its identifier in the last one.
+PHRASES = [
+    "Licensed under the {0}",
+    "Released under the {0}",
+    "Made available under the terms of the {0}",
+    "SPDX-License-Identifier: {1}",
+]
+#: How texts mention a licence that is not their own.
+MENTIONS = ["It can't be combined with code under the {0}"]
+#: Notices with a wording of their own.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3"),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License'),
     ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
-    ("GPL-2.0", "Licensed under the GNU General Public License, version 2"),
     ("GPL-2.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version"),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
     ("LGPL-2.1", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version"),
     ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
     ("MIT", "This file is licensed under the MIT License; see LICENSE for details"),
 ]
+NOTICES += [(licence, phrase.format(name, licence)) for licence, name in NAMES.items() for phrase in PHRASES]
+NOTICES += [(None, phrase.format(name)) for name in NAMES.values() for phrase in MENTIONS]
 #: Whole licences, named by their identifiers.
 LICENCE_TEXTS = Path(__file__).with_name("licence_texts")
 #: Most lines over which a notice is wrapped, and most characters of such a block.
@@ -50,17 +78,23 @@ BLOCK_LINES = 8
 BLOCK_LENGTH = 1000
 #: Least cosine between a block or file and a notice or licence.
 COSINE = 0.7
+#: Least cosine between a file and a whole licence.
+WHOLE_COSINE = 0.9
+#: Characters in which a licence that has a title names it.
+TITLE_LENGTH = 400
 #: Words in fewer than one of so many texts all count as equally rare.
 RARE = 1000
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
 _CUT = r"[^a-z0-9]+"
+#: Lines end at line breaks and after sentences.
+_ENDS = r"\R|(?<=[.!?])[ \t]+"
 
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), _CUT), "")
 
 
-def _weighted_notices(notices: list[tuple[str, str]], rarity: dict[str, float]) -> list[tuple[str, dict[str, float]]]:
+def _weighted_notices(notices: list[tuple[str | None, str]], rarity: dict[str, float]) -> list[tuple[str, dict[str, float]]]:
     """Notices as word weights of length 1."""
     found = []
     for licence, notice in notices:
@@ -114,7 +148,7 @@ def _blocks(files: DataFrame, needed: str) -> DataFrame:
         return F.transform(F.array_distinct(F.flatten(starts)), lambda i: F.slice(lines, i + 1, F.lit(BLOCK_LINES)))
 
     found = files.where(F.lower("text").rlike(needed)).select(
-        "key", F.posexplode(F.transform(F.array(F.split("text", r"\R")), near)[0]).alias("start", "lines")
+        "key", F.posexplode(F.transform(F.array(F.split("text", _ENDS)), near)[0]).alias("start", "lines")
     )
     sizes = F.explode(F.sequence(F.lit(1), F.size("lines"))).alias("n")
     said = F.array_join(F.slice("lines", F.lit(1), F.col("n")), " ")
@@ -132,30 +166,28 @@ def _best(
 ) -> DataFrame:
     """The best notice of each ``key``: a struct ``best`` of ``score`` and ``licence``."""
     vocabulary = sorted({w for _, weights in notices for w in weights})
+    # Words of no notice share the empty name.
     shares = blocks.sparkSession.createDataFrame(
-        [(w, [weights.get(w, 0.0) for _, weights in notices]) for w in vocabulary],
-        "name string, shares array<double>",
-    ).select(F.xxhash64("name").alias("word"), "shares")
+        [(w, Vectors.dense([weights.get(w, 0.0) for _, weights in notices])) for w in ["", *vocabulary]],
+        StructType([StructField("name", StringType()), StructField("shares", VectorUDT())]),
+    )
     words = (
         blocks.select("key", "block", F.explode(_words(F.col("said"))).alias("word"))
-        .groupBy("key", "block", F.xxhash64("word").alias("word"))
+        .groupBy("key", "block", "word")
         .count()
+        .select("key", "block", "count", F.xxhash64("word").alias("word"), F.when(F.col("word").isin(vocabulary), F.col("word")).otherwise("").alias("name"))
         .join(F.broadcast(frequent), "word", "left")
-        .join(F.broadcast(shares), "word", "left")
+        .join(F.broadcast(shares), "name")
         .withColumn("weight", F.col("count") * F.coalesce("rarity", F.lit(rarest)))
     )
     scored = words.groupBy("key", "block").agg(
         F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),
-        *(
-            F.sum(F.col("weight") * F.coalesce(F.col("shares")[i], F.lit(0.0))).alias(f"notice{i}")
-            for i in range(len(notices))
-        ),
+        Summarizer.sum(F.col("shares"), F.col("weight")).alias("notices"),
     )
-    each = F.array(
-        *(
-            F.struct(F.round(F.col(f"notice{i}") / F.col("length"), 9).alias("score"), F.lit(licence).alias("licence"))
-            for i, (licence, _) in enumerate(notices)
-        )
+    names = F.array(*(F.lit(licence) for licence, _ in notices))
+    each = F.transform(
+        vector_to_array("notices"),
+        lambda x, i: F.struct(F.round(x / F.col("length"), 9).alias("score"), F.get(names, i).alias("licence")),
     )
     return scored.groupBy("key").agg(F.max(F.array_max(each)).alias("best"))
 
@@ -175,14 +207,30 @@ def notices_in(files: DataFrame, cosine: float = COSINE, licence_files: DataFram
     found = frequent.join(F.broadcast(known), frequent["word"] == F.xxhash64("name"))
     rarity = dict.fromkeys(vocabulary, rarest) | {r.name: r.rarity for r in found.collect()}
     notices = _weighted_notices(NOTICES, rarity)
-    needed = rf"(?<![a-z0-9])({'|'.join(_needed_words(notices, cosine))})(?![a-z0-9])"
+    # Mentions only have to beat a notice, so a block needs no word of theirs.
+    needed = rf"(?<![a-z0-9])({'|'.join(_needed_words([x for x in notices if x[0]], cosine))})(?![a-z0-9])"
     best = _best(_blocks(files, needed), notices, frequent, rarest).withColumn("whole", F.lit(False))
     if licence_files is not None:
         texts = licence_files.select("key", F.lit(0).alias("block"), F.col("text").alias("said"))
         whole = _best(texts, _weighted_notices(licences, rarity), frequent, rarest)
-        best = best.union(whole.withColumn("whole", F.lit(True)))
+        titled = whole.join(licence_files, "key").where(_has_title(F.col("text"), F.col("best.licence")))
+        best = best.union(titled.where(F.col("best.score") >= WHOLE_COSINE).select("key", "best", F.lit(True)))
     best = best.where(F.col("best.score") >= cosine).groupBy("key").agg(F.max_by("best", "whole").alias("best"))
-    return best.select("key", "best.licence", "best.score")
+    return best.where("best.licence IS NOT NULL").select("key", "best.licence", "best.score")
+
+
+def _has_title(text: Column, licence: Column) -> Column:
+    """Whether a whole text begins with the title of ``licence``, if that has one.
+
+    Licences of one family are nearly the same text and only differ there.
+    """
+    plain = lambda words: " ".join(w for w in re.split(_CUT, words.lower()) if w)
+    start = F.array_join(_words(F.substring(text, 1, TITLE_LENGTH)), " ")
+    titled = {name: plain(NAMES[name]) for name in NAMES if re.search(r"GPL|MPL|Apache", name)}
+    fits = F.lit(True)
+    for name, title in titled.items():
+        fits = F.when(licence == name, F.concat(start, F.lit(" ")).contains(title + " ")).otherwise(fits)
+    return fits
 
 
 def file_licences(df: DataFrame, path_column: str = "path", text_column: str = "text") -> DataFrame:

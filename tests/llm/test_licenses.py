@@ -59,3 +59,20 @@ import os"""
     rows += [("BSD-3-Clause/code.c", "int x;", "BSD-3-Clause"), ("src/a.py", header, "GPL-3.0"), ("src/b.py", "import os", None)]
     found = file_licences(spark.createDataFrame([r[:2] for r in rows], "path string, text string"))
     assert {r.path: r.licence for r in found.collect()} == {path: licence for path, _, licence in rows}
+
+
+def test_relatives_of_licences_keep_their_own_name(spark):
+    """Texts made up for the test: licences of the same families under other titles."""
+    text = {p.stem: p.read_text() for p in LICENCE_TEXTS.glob("*.txt")}
+    rows = [
+        ("a/LICENSE", text["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL", 1), ("AGPL-3.0", None)),
+        ("b/LICENSE", text["MPL-2.0"].replace("2.0", "1.1"), ("MPL-1.1", None)),
+        ("c/LICENSE", text["GPL-2.0"].replace("Version 2,", "Version 1,", 1), ("GPL-1.0", None)),
+        ("d/LICENSE", "The Artistic License 2.0\n\n" + "Redistribution of the package in source form is permitted. " * 9, ("Artistic-2.0", None)),
+        ("e/LICENSE", "Licensed under the GNU Free Documentation License, version 1.3.", ("GFDL-1.3",)),
+        ("f/x.c", "// SPDX-License-Identifier: GPL-1.0-only\nint x;", ("GPL-1.0",)),
+        ("g/x.c", "// It can't be combined with code under the ISC License.\nint x;", (None,)),
+    ]
+    found = file_licences(spark.createDataFrame([r[:2] for r in rows], "path string, text string"))
+    licences = {r.path: r.licence for r in found.collect()}
+    assert all(licences[path] in allowed for path, _, allowed in rows), licences
