@@ -213,8 +213,12 @@ def notices_in(files: DataFrame, cosine: float = COSINE, licence_files: DataFram
     if licence_files is not None:
         texts = licence_files.select("key", F.lit(0).alias("block"), F.col("text").alias("said"))
         whole = _best(texts, _weighted_notices(licences, rarity), frequent, rarest)
-        titled = whole.join(licence_files, "key").where(_has_title(F.col("text"), F.col("best.licence")))
-        best = best.union(titled.where(F.col("best.score") >= WHOLE_COSINE).select("key", "best", F.lit(True)))
+        alike = whole.where(F.col("best.score") >= WHOLE_COSINE).join(licence_files, "key")
+        alike = stored(alike.select("key", "best", _has_title(F.col("text"), F.col("best.licence")).alias("titled")), "licences")
+        # What a relative of a licence says about that one is not its own name.
+        other = alike.where("NOT titled").select("key", F.col("best.licence").alias("relative")).distinct()
+        best = best.join(other, "key", "left").where(~F.col("best.licence").eqNullSafe(F.col("relative")) | F.col("relative").isNull())
+        best = best.select("key", "best", "whole").union(alike.where("titled").select("key", "best", F.lit(True)))
     best = best.where(F.col("best.score") >= cosine).groupBy("key").agg(F.max_by("best", "whole").alias("best"))
     return best.where("best.licence IS NOT NULL").select("key", "best.licence", "best.score")
 
