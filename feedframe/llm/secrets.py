@@ -20,6 +20,7 @@ Everything is built from column functions, so the texts never leave Spark.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,30 +64,61 @@ _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-
 _MOST = 3000
 
 
+def _stretches(values: Column) -> Column:
+    """An array with one value or more, cut into about as many arrays as each of them has values."""
+    width = F.ceil(F.sqrt(F.size(values))).cast("int")
+    return F.transform(F.sequence(F.lit(1), F.size(values), width), lambda at: F.slice(values, at, width))
+
+
+def _running_totals(numbers: Column) -> Column:
+    """For each number the sum of it and all before it.
+
+    Appending to an array copies it, so totals are built within stretches, and then moved
+    on by the sum of the stretches before.
+    """
+
+    def totals(some: Column) -> Column:
+        return F.aggregate(
+            some,
+            F.array(F.lit(0).cast("long")),
+            lambda done, x: F.array_append(done, F.element_at(done, -1) + x),
+        )
+
+    def joined(stretches: Column) -> Column:
+        ends = F.transform(stretches, lambda own: F.element_at(own, -1))
+        moved = lambda both: F.transform(
+            F.slice(both["own"], F.lit(2), F.size(both["own"]) - 1), lambda x: x + both["before"]
+        )
+        before = F.slice(totals(ends), F.lit(1), F.size(ends))
+        return F.flatten(F.transform(F.arrays_zip(stretches.alias("own"), before.alias("before")), moved))
+
+    return _once(F.transform(_stretches(numbers), totals), joined)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out a single time."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All leftmost matches that do not overlap, as structs of start, end (exclusive) and match.
 
     Positions count characters from 0.  The text between the matches gives their places.
     """
-    between = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+    def placed(both: Column) -> Column:
+        gaps, found = both["gaps"], both["found"]
+        steps = F.zip_with(
+            F.slice(gaps, F.lit(1), F.size(found)), found, lambda gap, match: F.length(gap) + F.length(match)
+        )
+        span = lambda end, match: F.struct(
+            (end - F.length(match)).alias("start"), end.alias("end"), match.alias("match")
+        )
+        return F.when(F.size(found) > 0, F.zip_with(_once(steps, _running_totals), found, span)).otherwise(none)
+
     none = F.array().cast("array<struct<start: long, end: long, match: string>>")
-    placed = F.aggregate(
-        F.arrays_zip(F.slice(between, 1, F.size(found)).alias("gap"), found.alias("match")),
-        F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")),
-        lambda done, one: F.struct(
-            (done["at"] + F.length(one["gap"]) + F.length(one["match"])).alias("at"),
-            F.array_append(
-                done["found"],
-                F.struct(
-                    (done["at"] + F.length(one["gap"])).alias("start"),
-                    (done["at"] + F.length(one["gap"]) + F.length(one["match"])).alias("end"),
-                    one["match"].alias("match"),
-                ),
-            ).alias("found"),
-        ),
-    )
-    return F.when(F.size(found) > 0, placed["found"]).otherwise(none)
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return _once(F.struct(F.split(text, pattern, -1).alias("gaps"), found.alias("found")), placed)
 
 
 def known_secrets(text: Column, kind: str) -> Column:
@@ -190,9 +222,7 @@ def find_secrets(df: DataFrame, id_column: str = "doc_id", text_column: str = "t
     found = df.select(F.col(id_column).alias("id"), text.alias("text")).select(
         "id", spans.alias("known"), matches(F.col("text"), TOKEN).alias("runs")
     )
-    free = F.filter(
-        "runs", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))
-    )
+    free = _apart_from(F.col("runs"), F.col("known"))
     judged = F.transform(
         free,
         lambda r: F.struct(
@@ -213,6 +243,20 @@ def find_secrets(df: DataFrame, id_column: str = "doc_id", text_column: str = "t
     return found.select("id", F.array_sort(F.concat("known", _spans(random, len(KNOWN), "random"))).alias("spans"))
 
 
+def _apart_from(runs: Column, known: Column) -> Column:
+    """The runs that overlap no known secret; only stretches of these that a run touches are searched."""
+    touch = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    stretch = lambda own: F.struct(
+        F.array_min(F.transform(own, lambda k: k["start"])).alias("start"),
+        F.array_max(F.transform(own, lambda k: k["end"])).alias("end"),
+        own.alias("own"),
+    )
+    free = lambda stretches: F.filter(
+        runs, lambda r: ~F.exists(stretches, lambda s: touch(s, r) & F.exists(s["own"], lambda k: touch(k, r)))
+    )
+    return F.when(F.size(known) == 0, runs).otherwise(_once(F.transform(_stretches(known), stretch), free))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 

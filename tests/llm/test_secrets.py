@@ -35,6 +35,25 @@ def test_known_forms(spark):
         assert [tuple(s) for s in r.spans if s.kind != "random"] == expected(texts[r.id])
 
 
+def test_a_text_with_very_many_secrets(spark):
+    """All credentials here are made up for the test."""
+    n = 100_000
+    text = "token=abcdef12 and more " * n
+    row = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(s.start, s.end, s.kind) for s in row.spans] == [(24 * i, 24 * i + 14, "assign") for i in range(n)]
+
+
+def test_random_strings_overlapping_known_secrets_are_left_out(spark):
+    """All credentials here are made up for the test."""
+    rng = random.Random(3)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=40)) for _ in range(40)]
+    text = " ".join(f"token={k}" if i % 2 else k for i, k in enumerate(keys))
+    row = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    places = [(text.index(k) - 6 * (i % 2), text.index(k) + 40) for i, k in enumerate(keys)]
+    assert [(s.start, s.end) for s in row.spans] == places
+    assert [s.kind for s in row.spans] == ["random", "assign"] * 20
+
+
 def test_random_strings_are_told_from_words(spark):
     """Keys are drawn at random for the test."""
     rng = random.Random(1)
