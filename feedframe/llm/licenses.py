@@ -118,6 +118,15 @@ def _needed_words(notices: list[tuple[str, dict[str, float]]], cosine: float) ->
     return sorted(needed)
 
 
+def _any_of(words: list[str]) -> str:
+    """Pattern of whole words; those with the same first letter share a branch, which is faster."""
+    rest: dict[str, list[str]] = {}
+    for word in words:
+        rest.setdefault(word[0], []).append(word[1:])
+    branches = "|".join(f"{first}(?:{'|'.join(ends)})" for first, ends in rest.items())
+    return rf"(?<![a-z0-9])(?:{branches})(?![a-z0-9])"
+
+
 def _frequent_words(texts: DataFrame, n: int) -> DataFrame:
     """Words of more than one in ``RARE`` of ``n`` texts: ``word`` (its hash) and ``rarity``.
 
@@ -167,12 +176,15 @@ def _best(
     """The best notice of each ``key``: a struct ``best`` of ``score`` and ``licence``."""
     vocabulary = sorted({w for _, weights in notices for w in weights})
     # Words of no notice share the empty name.
+    share = lambda w: {i: weights[w] for i, (_, weights) in enumerate(notices) if w in weights}
     shares = blocks.sparkSession.createDataFrame(
-        [(w, Vectors.dense([weights.get(w, 0.0) for _, weights in notices])) for w in ["", *vocabulary]],
+        [(w, Vectors.sparse(len(notices), share(w))) for w in ["", *vocabulary]],
         StructType([StructField("name", StringType()), StructField("shares", VectorUDT())]),
     )
+    # Blocks are shuffled as texts, and both groupings of their words then stay where they are.
     words = (
-        blocks.select("key", "block", F.explode(_words(F.col("said"))).alias("word"))
+        blocks.repartition("key", "block")
+        .select("key", "block", F.explode(_words(F.col("said"))).alias("word"))
         .groupBy("key", "block", "word")
         .count()
         .select("key", "block", "count", F.xxhash64("word").alias("word"), F.when(F.col("word").isin(vocabulary), F.col("word")).otherwise("").alias("name"))
@@ -208,7 +220,7 @@ def notices_in(files: DataFrame, cosine: float = COSINE, licence_files: DataFram
     rarity = dict.fromkeys(vocabulary, rarest) | {r.name: r.rarity for r in found.collect()}
     notices = _weighted_notices(NOTICES, rarity)
     # Mentions only have to beat a notice, so a block needs no word of theirs.
-    needed = rf"(?<![a-z0-9])({'|'.join(_needed_words([x for x in notices if x[0]], cosine))})(?![a-z0-9])"
+    needed = _any_of(_needed_words([x for x in notices if x[0]], cosine))
     best = _best(_blocks(files, needed), notices, frequent, rarest).withColumn("whole", F.lit(False))
     if licence_files is not None:
         texts = licence_files.select("key", F.lit(0).alias("block"), F.col("text").alias("said"))
