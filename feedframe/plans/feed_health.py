@@ -46,7 +46,7 @@ def response_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _reply_flags_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per request that got a reply: whether a 200 and a usable one came."""
-    return obs.reply_outcomes(_replies(spark, tables_dir))
+    return obs.reply_outcomes(_replies(spark, tables_dir)).hint("merge")
 
 
 def fetch_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
