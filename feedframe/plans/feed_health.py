@@ -3,8 +3,9 @@ requests, retries, stale readings, transport errors and coordinates.
 
 Joins between requests and replies are on ``request_id``, both large; the
 reply side is first reduced to one narrow row per request (or per reply) so
-that the join shuffles small rows.  The station list is small and fixed and
-is joined last.
+that the join shuffles small rows.  Spark guesses far too small a size for
+decoded replies and would broadcast them all, so a merge hint makes it shuffle
+both sides.  The station list is small and fixed and is joined last.
 """
 
 from __future__ import annotations
