@@ -163,7 +163,7 @@ def stale_readings(spark: SparkSession, tables_dir: str, max_age_s: int = 86400)
     q = _requests(spark, tables_dir).select("request_id", "scheduled_at")
     age_us = F.unix_micros("scheduled_at") - F.col("dt") * F.lit(1_000_000)
     return (
-        o.join(q, "request_id")
+        o.hint("merge").join(q, "request_id")
         .where(age_us > F.lit(max_age_s * 1_000_000))
         .select(
             "response_id",

@@ -32,6 +32,7 @@ def feed(spark, scratch):
     (feed_health.fetch_run_summary, [(5, DAY, 4, 3, 2, 2)]),
     (feed_health.station_daily_availability, [(7, DAY.date(), 4, 3, 2, 2, 0.5)]),
     (feed_health.retry_outcomes, [(5, 7, 4, True, False, "first")]),
+    (feed_health.stale_readings, [(12, 7, 1767225600, DAY, 172800)]),
 ])
 def test_replies_are_not_broadcast(spark, feed, job, want):
     out = job(spark, feed)
