@@ -103,11 +103,12 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def matches(text: Column, pattern: str) -> Column:
     """All leftmost matches that do not overlap, as structs of start, end (exclusive) and match.
 
-    Positions count characters from 0.  The text between the matches gives their places.
+    Positions count characters from 0.  The text between the matches gives their places,
+    so only texts that have matches are split at them.
     """
 
-    def placed(both: Column) -> Column:
-        gaps, found = both["gaps"], both["found"]
+    def placed(found: Column) -> Column:
+        gaps = F.split(text, pattern, -1)
         steps = F.zip_with(
             F.slice(gaps, F.lit(1), F.size(found)), found, lambda gap, match: F.length(gap) + F.length(match)
         )
@@ -117,8 +118,7 @@ def matches(text: Column, pattern: str) -> Column:
         return F.when(F.size(found) > 0, F.zip_with(_once(steps, _running_totals), found, span)).otherwise(none)
 
     none = F.array().cast("array<struct<start: long, end: long, match: string>>")
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return _once(F.struct(F.split(text, pattern, -1).alias("gaps"), found.alias("found")), placed)
+    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
 
 def known_secrets(text: Column, kind: str) -> Column:
@@ -132,6 +132,18 @@ def known_secrets(text: Column, kind: str) -> Column:
     return F.filter(found, lambda m: F.length(F.regexp_extract(m["match"], pattern, group)) >= least)
 
 
+def _known_in_runs(runs: Column, kind: str) -> Column:
+    """Matches of a known kind that only has token characters, so that each lies within a run."""
+
+    def placed(run: Column) -> Column:
+        moved = lambda m: F.struct(
+            (run["start"] + m["start"]).alias("start"), (run["start"] + m["end"]).alias("end"), m["match"].alias("match")
+        )
+        return F.transform(known_secrets(run["match"], kind), moved)
+
+    return F.flatten(F.transform(runs, placed))
+
+
 def _apart(share: Column, usual: Column) -> Column:
     """Relative entropy of two shares."""
     return share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual))
@@ -213,15 +225,15 @@ def find_secrets(df: DataFrame, id_column: str = "doc_id", text_column: str = "t
     Null and empty texts have none.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    spans = F.concat(
-        *(
-            _spans(known_secrets(F.col("text"), kind), rank, kind)
-            for rank, kind in enumerate(KNOWN)
-        )
-    )
-    found = df.select(F.col(id_column).alias("id"), text.alias("text")).select(
-        "id", spans.alias("known"), matches(F.col("text"), TOKEN).alias("runs")
-    )
+    texts = df.select(F.col(id_column).alias("id"), text.alias("text"))
+    texts = texts.select("id", "text", matches(F.col("text"), TOKEN).alias("runs"))
+    known = {
+        "assign": known_secrets(F.col("text"), "assign"),
+        "access": _known_in_runs(F.col("runs"), "access"),
+        "hex": _known_in_runs(F.col("runs"), "hex"),
+    }
+    spans = F.concat(*(_spans(known[kind], rank, kind) for rank, kind in enumerate(KNOWN)))
+    found = texts.select("id", spans.alias("known"), "runs")
     free = _apart_from(F.col("runs"), F.col("known"))
     judged = F.transform(
         free,

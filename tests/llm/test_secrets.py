@@ -7,6 +7,7 @@ import string
 
 import pytest
 
+from feedframe.llm import secrets
 from feedframe.llm.secrets import KNOWN, find_secrets
 
 
@@ -35,6 +36,21 @@ def test_known_forms(spark):
         assert [tuple(s) for s in r.spans if s.kind != "random"] == expected(texts[r.id])
 
 
+def test_texts_are_searched_once_for_runs_and_once_for_assignments(spark, monkeypatch):
+    """All credentials here are made up for the test."""
+    texts = ["AKIA" + "B7" * 9 + " at " + "deadbeef" * 4 + "/" + "0a" * 13, None, "", "no keys"]
+    rows = [(i, t) for i, t in enumerate(texts)] * 2 + [(None, texts[0])]
+    written = []
+    stored = secrets.stored
+    monkeypatch.setattr(secrets, "stored", lambda df, job: written.append(df) or stored(df, job))
+    found = find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spans = {r.id: [tuple(s) for s in r.spans] for r in found}
+    assert len(found) == len(rows)
+    assert spans == {i: expected(t) for i, t in enumerate(texts)} | {None: expected(texts[0])}
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(text#") == 2
+
+
 def test_a_text_with_very_many_secrets(spark):
     """All credentials here are made up for the test."""
     n = 100_000
