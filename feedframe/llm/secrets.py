secret_scans: measure each run of token characters once

Symptom: Judging one run took several CPU milliseconds, growing with the square of its length, so texts with many long names, addresses or embedded data were expensive.
Evidence: The formula repeated its parts wherever it used them; the mean of a run's character codes was even worked out again for every character.
Fix: What the tests look at is worked out once per run, and the formula uses these values.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 562 -> 231 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 47 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4098 -> 1106 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 106 -> 31 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 274 -> 135 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -149,42 +149,67 @@ def _apart(share: Column, usual: Column) -> Column:
     return share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual))
 
 
-def _doubt(run: Column) -> Column:
-    """Evidence against an ordinary run, in tenths of a power of ten, from three tests together."""
-    n = F.length(run).cast("double")
-    kind = lambda at: F.coalesce(*(F.when(run.rlike(e[0]), F.lit(e[at])) for e in ENCODINGS.values()))
+def _correlation(run: Column) -> Column:
+    """Correlation of the codes of neighbouring characters, without its sign."""
+    total = lambda numbers, start, term: F.aggregate(numbers, F.lit(start), lambda done, x: done + term(x))
+
+    def centred(codes: Column) -> Column:
+        mean = total(codes, 0.0, lambda c: c) / F.length(run).cast("double")
+        return _once(mean, lambda mean: F.transform(codes, lambda c: c - mean))
+
+    def correlation(codes: Column) -> Column:
+        following = F.slice(codes, F.lit(2), F.size(codes))
+        lagged = F.zip_with(codes, following, lambda a, b: a * F.coalesce(b, F.lit(0.0)))
+        return F.abs(total(lagged, 0.0, lambda x: x) / total(codes, 1e-9, lambda c: c * c))
+
+    codes = F.transform(F.split(run, ""), lambda c: F.ascii(c).cast("double"))
+    return _once(_once(codes, centred), correlation)
+
 
+def _measures(run: Column) -> Column:
+    """What the tests look at in a run, and what is usual in its encoding."""
+    n = F.length(run).cast("double")
     equal = F.aggregate(
         F.array(*(F.lit(c) for c in _ALPHABET)),
         F.lit(0.0),
         lambda total, c: total + F.pow(n - F.length(F.replace(run, c, F.lit(""))), F.lit(2.0)),
     )
-    pairs = (equal - n) / 2
-    expected = n * (n - 1) / 2 * kind(1)
-    share = F.greatest(pairs / expected, F.lit(1e-9))
-    uniform = F.when(share < 1, expected * (1 - share + share * F.log(share))).otherwise(0.0)
-
     classes = run
     for old, new in (("[A-Z]+", "A"), ("[a-z]+", "a"), ("[0-9]+", "0"), ("[+/=_-]+", "+")):
         classes = F.regexp_replace(classes, old, new)
-    changes = F.least((F.length(classes) - 1) / (n - 1), F.lit(1 - 1e-9))
-    mixed = F.when(changes > kind(2), (n - 1) * _apart(changes, kind(2))).otherwise(0.0)
-
     small = F.lower(run)
-    letters = F.regexp_count(small, F.lit("(?=[a-z]{2})"))
-    usual = F.regexp_count(small, F.lit(f"(?={USUAL_PAIRS})")) / F.greatest(letters, F.lit(1))
-    usual = F.greatest(usual, F.lit(1e-9))
-    serial = F.when(usual < kind(3), letters * _apart(usual, kind(3))).otherwise(0.0)
+    ordinary = lambda e: F.struct(F.lit(e[1]).alias("equal"), F.lit(e[2]).alias("changes"), F.lit(e[3]).alias("usual"))
+    return F.struct(
+        n.alias("n"),
+        ((equal - n) / 2).alias("pairs"),
+        F.length(classes).alias("stretches"),
+        F.regexp_count(small, F.lit("(?=[a-z]{2})")).alias("letters"),
+        F.regexp_count(small, F.lit(f"(?={USUAL_PAIRS})")).alias("usual"),
+        _correlation(run).alias("correlation"),
+        F.coalesce(*(F.when(run.rlike(e[0]), ordinary(e)) for e in ENCODINGS.values())).alias("ordinary"),
+    )
+
+
+def _doubt(run: Column) -> Column:
+    """Evidence against an ordinary run, in tenths of a power of ten, from three tests together."""
+    return _once(_measures(run), _evidence)
+
+
+def _evidence(run: Column) -> Column:
+    n, letters, ordinary = run["n"], run["letters"], run["ordinary"]
+    expected = n * (n - 1) / 2 * ordinary["equal"]
+    share = F.greatest(run["pairs"] / expected, F.lit(1e-9))
+    uniform = F.when(share < 1, expected * (1 - share + share * F.log(share))).otherwise(0.0)
+
+    changes = F.least((run["stretches"] - 1) / (n - 1), F.lit(1 - 1e-9))
+    mixed = F.when(changes > ordinary["changes"], (n - 1) * _apart(changes, ordinary["changes"])).otherwise(0.0)
+
+    usual = F.greatest(run["usual"] / F.greatest(letters, F.lit(1)), F.lit(1e-9))
+    serial = F.when(usual < ordinary["usual"], letters * _apart(usual, ordinary["usual"])).otherwise(0.0)
 
-    codes = F.transform(F.split(run, ""), lambda c: F.ascii(c).cast("double"))
-    mean = F.aggregate(codes, F.lit(0.0), lambda total, c: total + c) / n
-    centred = F.transform(codes, lambda c: c - mean)
-    spread = F.aggregate(centred, F.lit(1e-9), lambda total, c: total + c * c)
-    lagged = F.zip_with(centred, F.slice(centred, F.lit(2), F.size(centred)), lambda a, b: a * F.coalesce(b, F.lit(0.0)))
-    correlation = F.abs(F.aggregate(lagged, F.lit(0.0), lambda total, c: total + c) / spread)
     # The chance of a chi-squared value of 2 * total with 6 / DEPENDENCE = 4 degrees of freedom.
     total = (uniform + mixed + serial) / DEPENDENCE
-    evidence = F.when(correlation < 0.7, total - F.log1p(total)).otherwise(0.0)
+    evidence = F.when(run["correlation"] < 0.7, total - F.log1p(total)).otherwise(0.0)
     return F.least(F.floor(10 / math.log(10) * evidence), F.lit(_MOST)).cast("int")
 
 

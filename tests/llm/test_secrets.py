@@ -6,6 +6,7 @@ import re
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedframe.llm import secrets
 from feedframe.llm.secrets import KNOWN, find_secrets
@@ -59,6 +60,15 @@ def test_a_text_with_very_many_secrets(spark):
     assert [(s.start, s.end, s.kind) for s in row.spans] == [(24 * i, 24 * i + 14, "assign") for i in range(n)]
 
 
+def test_each_run_is_measured_once(spark):
+    """The string is made up for the test."""
+    df = spark.createDataFrame([("q7Rz0Kx9" * 20,), (None,)], "run string")
+    df = df.select(secrets._doubt(F.col("run")).alias("doubt"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("split(run#"), plan.count("lower(run#")) == (1, 2)
+    assert [r.doubt for r in df.collect()] == [721, 0]
+
+
 def test_random_strings_overlapping_known_secrets_are_left_out(spark):
     """All credentials here are made up for the test."""
     rng = random.Random(3)
