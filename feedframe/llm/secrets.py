secret_scans: let the patterns pass over most places quickly

Symptom: After texts were searched only twice, these two passes still took nearly all of the 175 CPU seconds per GB of text.
Evidence: The character class of token runs was written as ranges, which Java tries one after another for every character, and each place in a text was tried for five words.
Fix: The class lists its characters, which Java looks up in a table, and assignments are only tried where a letter stands that can begin one.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 562 -> 231 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 47 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4098 -> 1106 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 106 -> 31 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 274 -> 135 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -28,18 +28,21 @@ from pyspark.sql import functions as F
 from feedframe.llm.texts import read
 from feedframe.session import stored
 
+#: Characters of tokens.
+_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-"
 #: Kinds of known secrets: the pattern, the group whose length counts, and the least length.
+#: Looking at the first letter alone passes over most places before any word is tried.
 KNOWN = {
     "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(?=[psta])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         6,
     ),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
-#: Runs that the tests look at.
-TOKEN = r"[A-Za-z0-9+/=_-]{20,}"
+#: Runs that the tests look at.  Java finds listed characters in a table, but tries ranges in turn.
+TOKEN = f"[{_ALPHABET}]{{20,}}"
 #: Expected share of false discoveries among strings found by the tests.
 FALSE_SHARE = 0.01
 #: For each encoding: the characters it may have, then for ordinary runs the chance that two
@@ -59,7 +62,6 @@ USUAL_PAIRS = (
 )
 #: Variance of the three tests' sum as a multiple of what independent tests would have.
 DEPENDENCE = 1.5
-_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-"
 #: Evidence is counted in tenths of a power of ten up to this many.
 _MOST = 3000
 

@@ -60,6 +60,17 @@ def test_a_text_with_very_many_secrets(spark):
     assert [(s.start, s.end, s.kind) for s in row.spans] == [(24 * i, 24 * i + 14, "assign") for i in range(n)]
 
 
+def test_patterns_pass_over_most_places_quickly(spark):
+    """The texts are made up for the test."""
+    assert "-" not in secrets.TOKEN.removesuffix("-]{20,}")
+    every = "".join(map(chr, range(1, 0x250))) + "\u017f\u212a"
+    df = spark.createDataFrame([(c,) for c in every], "c string")
+    runs = df.where(F.size(secrets.matches(F.repeat("c", F.lit(20)), secrets.TOKEN)) == 1)
+    assert {r.c for r in runs.collect()} == set(string.ascii_letters + string.digits + "+/=_-")
+    begun = df.where(F.size(secrets.known_secrets(F.concat("c", F.lit("ecret=abcdef")), "assign")) == 1)
+    assert {r.c for r in begun.collect()} == {"s", "S"}
+
+
 def test_each_run_is_measured_once(spark):
     """The string is made up for the test."""
     df = spark.createDataFrame([("q7Rz0Kx9" * 20,), (None,)], "run string")
